@@ -21,11 +21,12 @@ from tidewater.schemas import ENVELOPE, KINDS, EventKind
 
 #: Order key of a copy: file hour first (unknown hours last), then raw text.
 ORDER_COLUMNS = ["_hour", "_line"]
-_LAST_HOUR = F.lit("9999-12-31 23:00:00").cast("timestamp")
+LAST_HOUR = "9999-12-31 23:00:00"
 
 
 def _order_columns() -> list:
-    return [F.coalesce(file_hour(F.col("source_file")), _LAST_HOUR).alias("_hour"),
+    last = F.lit(LAST_HOUR).cast("timestamp")
+    return [F.coalesce(file_hour(F.col("source_file")), last).alias("_hour"),
             F.col("line").alias("_line")]
 
 

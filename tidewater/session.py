@@ -34,9 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             )
         # A single-machine session has no shared folder to name; keep the
         # run's files in a fresh scratch folder of its own.
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
