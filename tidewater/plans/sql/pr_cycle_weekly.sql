@@ -67,7 +67,7 @@ firsts AS (
            min(event_time) FILTER (WHERE action = 'opened') AS opened_time,
            min(event_time) FILTER (WHERE action = 'review') AS first_review_time,
            min(event_time) FILTER (WHERE action = 'merged') AS merged_time,
-           arg_min(org_name, (event_time, org_name)) FILTER (WHERE action = 'merged' AND event_time IS NOT NULL) AS org_name
+           arg_min_null(org_name, (event_time, org_name)) FILTER (WHERE action = 'merged' AND event_time IS NOT NULL) AS org_name
     FROM timeline
     GROUP BY pr_id
 ),
