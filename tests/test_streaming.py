@@ -61,3 +61,40 @@ def test_refresh_split_equals_single_run(spark):
     a = sorted(tuple(r) for r in read_report(spark, single, "repo_popularity", POPULARITY_SCHEMA).collect())
     b = sorted(tuple(r) for r in read_report(spark, split, "repo_popularity", POPULARITY_SCHEMA).collect())
     assert a == b and len(a) > 0
+
+
+def test_session_gap_of_exactly_thirty_minutes_splits(spark):
+    import datetime as dt
+    from tidewater.streaming.analytics import sessions
+    t = dt.datetime(2024, 12, 20, 10, 0, 0)
+    rows = [(1, t, 5), (1, t + dt.timedelta(minutes=29, seconds=59), 6),
+            (1, t + dt.timedelta(minutes=59, seconds=59), 5), (2, t, None)]
+    df = spark.createDataFrame(rows, "user_id long, event_time timestamp, repo_id long")
+    got = sorted(tuple(r) for r in sessions(df).collect())
+    assert got == [(1, t, t + dt.timedelta(minutes=59, seconds=59), 2, 2),
+                   (1, t + dt.timedelta(minutes=59, seconds=59), t + dt.timedelta(minutes=89, seconds=59), 1, 1),
+                   (2, t, t + dt.timedelta(minutes=30), 1, 0)]
+
+
+def test_hourly_type_counts_split_runs_equal_one_run(spark):
+    from tidewater.streaming.analytics import event_type_hourly_stream, read_hourly_counts
+    files = {h: f"2024-12-16/2024-12-16-{h}.json.gz" for h in range(3)}
+    # The id-less event appears in two files with different times: the copy
+    # from the earlier file decides its hour.
+    lines = [(files[0], event(1, "PushEvent", created_at="2024-12-16T00:10:00Z")),
+             (files[1], event(1, "PushEvent", created_at="2024-12-16T00:10:00Z")),
+             (files[1], event(None, "WatchEvent", created_at="2024-12-16T01:10:00Z")),
+             (files[2], event(None, "WatchEvent", created_at="2024-12-16T02:10:00Z")),
+             (files[2], event(2, "PushEvent", created_at="2024-12-15T22:00:00Z"))]
+    results = []
+    for split in (False, True):
+        landing = fresh_folder(spark, "landing").replace("file:", "")
+        lake = Layout(fresh_folder(spark, "lake"))
+        runs = [[0], [1], [2]] if split else [[0, 1, 2]]
+        for hours in runs:
+            write_archive(landing, [r for r in lines if any(r[0] == files[h] for h in hours)])
+            event_type_hourly_stream(spark, landing, lake.report("seen"), lake.report("hourly"),
+                                     lake.checkpoint("hourly"))
+        results.append(sorted((r["window_start"].hour, r["type"], r["events"])
+                              for r in read_hourly_counts(spark, lake.report("hourly")).collect()))
+    assert results[0] == results[1] == [(0, "PushEvent", 1), (1, "WatchEvent", 1), (22, "PushEvent", 1)]

@@ -50,22 +50,63 @@ def stream_silver(spark: SparkSession, kind: str, path: str) -> DataFrame:
 HOURLY_COLUMNS = ["window_start", "window_end", "type", "events"]
 
 
-def hourly_type_counts(bronze_rows: DataFrame) -> DataFrame:
-    """Distinct (type, id) events per one-hour window of ``created_at``."""
-    ev = (bronze_rows.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
-          .select("type", "id", "ts_created").dropDuplicates(["type", "id"]))
-    counts = ev.groupBy(F.window("ts_created", "1 hour").alias("w"), "type").agg(
-        F.count(F.lit(1)).alias("events"))
-    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "type", "events")
-
-
-def event_type_hourly_stream(spark: SparkSession, landing_root: str, out_path: str,
-                             checkpoint: str) -> None:
+def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, seen_path: str,
+                  counts_path: str) -> None:
+    """Fold one micro-batch into the hourly counts.
+
+    The first copy of each (type, id) in the batch (earliest file hour, then
+    smallest text) is kept and events seen in earlier batches are dropped;
+    the rest are written as this batch's partition of the seen-events table
+    and their per-hour counts are added to the latest earlier counts
+    version, written as version ``batch_id``.  Both writes replace only this
+    batch's own partitions, so a replayed batch reproduces them exactly.
+    """
+    from tidewater.operators.silver import _order_columns, first_copies
+    from tidewater.streaming.silver import drop_known
+    ev = (batch.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
+          .select("type", "id", "ts_created", *_order_columns()))
+    firsts = first_copies(ev, ["type", "id"], ["type", "id", "ts_created"])
+    seen_schema = "type string, id bigint, ts_created timestamp, batch_id bigint"
+    if has_data_files(spark, seen_path):
+        earlier = spark.read.schema(seen_schema).parquet(seen_path).where(F.col("batch_id") < batch_id)
+        firsts = drop_known(firsts, earlier, ["type", "id"])
+    here = f"{seen_path}/batch_id={batch_id}"
+    firsts.write.mode("overwrite").parquet(here)
+    delta = hourly_counts_of(spark.read.parquet(here))
+    previous = read_hourly_counts(spark, counts_path, before=batch_id)
+    merged = (previous.unionByName(delta).groupBy("window_start", "window_end", "type")
+              .agg(F.sum("events").cast("bigint").alias("events")))
+    merged.write.mode("overwrite").parquet(f"{counts_path}/version={batch_id}")
+
+
+def hourly_counts_of(events: DataFrame) -> DataFrame:
+    start = F.date_trunc("hour", F.col("ts_created"))
+    return (events.groupBy(start.alias("window_start"), "type").agg(F.count(F.lit(1)).alias("events"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "type", "events"))
+
+
+def read_hourly_counts(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame:
+    """The latest counts version (older than ``before`` when given)."""
+    schema = "window_start timestamp, window_end timestamp, type string, events bigint, version bigint"
+    if not has_data_files(spark, counts_path):
+        return spark.createDataFrame([], schema).drop("version")
+    versions = spark.read.schema(schema).parquet(counts_path)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    last = versions.agg(F.max("version").alias("_v"))
+    return (versions.join(last, versions["version"] == last["_v"], "left_semi")
+            .select(*HOURLY_COLUMNS))
+
+
+def event_type_hourly_stream(spark: SparkSession, landing_root: str, seen_path: str,
+                             counts_path: str, checkpoint: str) -> None:
     pin_utc(spark)
-    use_rocksdb(spark)
     rows = parse_lines(stream_landed_lines(spark, landing_root))
-    _complete_to_table(hourly_type_counts(rows), out_path, checkpoint)
+    query = (rows.writeStream
+             .foreachBatch(lambda df, bid: _hourly_batch(spark, df, bid, seen_path, counts_path))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_until_done(query)
 
 
 # -- stars --------------------------------------------------------------------
@@ -99,7 +140,10 @@ def live_repo_stars(spark: SparkSession, watch_path: str, out_path: str, checkpo
 
 # -- sessions -----------------------------------------------------------------
 
-SESSION_GAP = "30 minutes"
+# Spark joins an event to a session when it lands at or before the session's
+# end (last event + gap); a gap of exactly 30 minutes must split, so the
+# window gap is one microsecond shorter and the microsecond is added back.
+SESSION_GAP = "29 minutes 59.999999 seconds"
 
 
 def sessions(rows: DataFrame) -> DataFrame:
@@ -108,7 +152,7 @@ def sessions(rows: DataFrame) -> DataFrame:
     per = rows.groupBy("user_id", F.session_window("event_time", SESSION_GAP).alias("s")).agg(
         F.count(F.lit(1)).alias("events"), F.collect_set("repo_id").alias("_repos"))
     return per.select("user_id", F.col("s.start").alias("session_start"),
-                      F.col("s.end").alias("session_end"), "events",
+                      (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"), "events",
                       F.size("_repos").cast("bigint").alias("repos"))
 
 

@@ -21,15 +21,33 @@ from tidewater.sources.tables import append, read_back
 from tidewater.streaming.bronze import run_until_done, stream_bronze
 
 
-def only_new(spark: SparkSession, rows: DataFrame, table_path: str, key: str = "id") -> DataFrame:
-    """Rows of ``rows`` whose key the table at ``table_path`` does not hold."""
+def only_new(spark: SparkSession, rows: DataFrame, table_path: str, keys=("id",)) -> DataFrame:
+    """Rows of ``rows`` whose key the table at ``table_path`` does not hold
+    (NULL key values compare equal)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if not has_data_files(spark, table_path):
         return rows
-    stored = spark.read.parquet(table_path).select(key)
-    keys = rows.select(key).distinct()
-    seen = stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_semi")
-    seen = seen.select(seen[key].alias("_seen"))
-    return rows.join(seen, rows[key].eqNullSafe(seen["_seen"]), "left_anti")
+    return drop_known(rows, spark.read.parquet(table_path), keys)
+
+
+def drop_known(rows: DataFrame, stored: DataFrame, keys) -> DataFrame:
+    """Rows whose key does not occur in ``stored``.  The stored side is
+    reduced to the keys of ``rows`` with a semi-join first, so the (large)
+    history is scanned once and never shuffled whole."""
+    keys = list(keys)
+    stored = stored.select(*keys)
+    wanted = rows.select(*keys).distinct()
+    cond = None
+    for k in keys:
+        c = stored[k].eqNullSafe(wanted[k])
+        cond = c if cond is None else cond & c
+    seen = stored.join(wanted, cond, "left_semi")
+    seen = seen.select(*[seen[k].alias(f"_seen_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(seen[f"_seen_{k}"])
+        cond = c if cond is None else cond & c
+    return rows.join(seen, cond, "left_anti")
 
 
 def refine_batch(spark: SparkSession, batch: DataFrame, kind: str, table_path: str) -> None:
