@@ -29,18 +29,28 @@ def kind_of(event_type: Column) -> Column:
     return F.coalesce(mapping[event_type], F.lit("other"))
 
 
+def parse_once(lines: DataFrame, text: str = "value", source: str = "source_file") -> DataFrame:
+    """``source_file``, ``line`` and ``_v`` (the parsed line), each line parsed once.
+
+    The parsed value is produced by a one-element ``explode``: a generated
+    column cannot be inlined into later filters, so a filter on the event
+    type is evaluated on the parsed value instead of parsing the text again
+    below the projection.
+    """
+    row = F.struct(F.col(source).alias("source_file"), F.col(text).alias("line"),
+                   parse_line(F.col(text)).alias("_v"))
+    return lines.select(F.explode(F.array(row)).alias("_row")).select("_row.*")
+
+
 def parse_lines(lines: DataFrame, text: str = "value", source: str = "source_file",
                 ingested_at: Column | None = None) -> DataFrame:
     """Parse a frame of raw lines into bronze rows (batch or streaming).
 
-    Output columns: the bronze envelope, then ``line`` (the raw text) and
-    ``kind`` (the handled kind or ``other``).
+    Output columns: the bronze envelope, then ``line`` (the raw text),
+    ``kind`` (the handled kind or ``other``) and ``_v`` (the parsed line,
+    which typed reads use directly; it is not stored).
     """
-    parsed = lines.select(
-        F.col(source).alias("source_file"),
-        F.col(text).alias("line"),
-        parse_line(F.col(text)).alias("_v"),
-    )
+    parsed = parse_once(lines, text, source)
     v = F.col("_v")
     out = parsed.select(
         json_integer(v, "$.id").alias("id"),
@@ -53,6 +63,7 @@ def parse_lines(lines: DataFrame, text: str = "value", source: str = "source_fil
         (ingested_at if ingested_at is not None else F.current_timestamp()).alias("ingested_at"),
         "source_file",
         "line",
+        "_v",
     )
     return out.withColumn("kind", kind_of(F.col("type")))
 

@@ -40,17 +40,28 @@ def _of_kinds(bronze: DataFrame, kinds: Iterable[EventKind]) -> DataFrame:
     return bronze.where(cond)
 
 
-def envelope_columns() -> list:
+def nested_field(bronze: DataFrame, source: str, path: str, sql_type: str):
+    """A typed read of ``path`` inside the bronze variant ``source``.
+
+    When the frame still carries the parsed line (``_v``), the full path is
+    read from it directly, which skips building the nested variant.
+    """
+    if "_v" in bronze.columns:
+        return json_field(F.col("_v"), f"$.{source}{path[1:]}", sql_type)
+    return json_field(F.col(source), path, sql_type)
+
+
+def envelope_columns(bronze: DataFrame) -> list:
     cols = [F.col("id"), F.col("ts_created").alias("event_time")]
-    cols += [json_field(F.col(src), path, t).alias(name) for name, src, path, t in ENVELOPE]
+    cols += [nested_field(bronze, src, path, t).alias(name) for name, src, path, t in ENVELOPE]
     return cols
 
 
 def refine(bronze: DataFrame, kind: str, keep_order: bool = True) -> DataFrame:
     """Typed rows of one kind, one per bronze row (copies not yet removed)."""
     spec = KINDS[kind]
-    cols = envelope_columns()
-    cols += [json_field(F.col("payload"), path, t).alias(name) for name, path, t in spec.fields]
+    cols = envelope_columns(bronze)
+    cols += [nested_field(bronze, "payload", path, t).alias(name) for name, path, t in spec.fields]
     if keep_order:
         cols += _order_columns()
     return _of_kinds(bronze, [spec]).select(*cols)
@@ -80,14 +91,14 @@ def activity(bronze: DataFrame, kinds: Iterable[str] | None = None,
     """
     specs = [KINDS[k] for k in (kinds or KINDS)]
     extra = list(extra)
-    cols = [F.col("kind")] + envelope_columns()
+    cols = [F.col("kind")] + envelope_columns(bronze)
     for name in extra:
         branches = None
         for spec in specs:
             fields = {c: (p, t) for c, p, t in spec.fields}
             if name in fields:
                 p, t = fields[name]
-                expr = json_field(F.col("payload"), p, t)
+                expr = nested_field(bronze, "payload", p, t)
                 cond = F.col("kind") == spec.name
                 branches = F.when(cond, expr) if branches is None else branches.when(cond, expr)
         cols.append((branches if branches is not None else F.lit(None)).alias(name))

@@ -7,10 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_fields import json_integer
 from tidewater.functions.time import file_hour, hours_between
 from tidewater.operators.bronze import line_status
-from tidewater.operators.silver import first_copies
+from tidewater.operators.silver import first_copies, nested_field
 from tidewater.schemas import KIND_OF_TYPE
 
 
@@ -68,8 +67,8 @@ def typed_events(bronze: DataFrame) -> DataFrame:
     from tidewater.operators.silver import _order_columns
     rows = (bronze.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
             .select("type", "id", "ts_created",
-                    json_integer(F.col("actor"), "$.id").alias("actor_id"),
-                    json_integer(F.col("repo"), "$.id").alias("repo_id"),
+                    nested_field(bronze, "actor", "$.id", "bigint").alias("actor_id"),
+                    nested_field(bronze, "repo", "$.id", "bigint").alias("repo_id"),
                     *_order_columns()))
     return first_copies(rows, ["type", "id"], ["type", "id", "ts_created", "actor_id", "repo_id"])
 

@@ -22,10 +22,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, tasks: int) -> DataFrame:
+    """At least ``tasks`` partitions for CPU-bound work on a small input.
+
+    Parsing JSON costs far more than reading it, so a table stored in fewer
+    row groups than there are cores would leave cores idle.  Large inputs
+    already have many more splits than cores and are left as they are.
+    """
+    if df.rdd.getNumPartitions() < tasks:
+        return df.repartition(tasks)
+    return df
+
+
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw archive lines table (``source_file``, ``value``)."""
     pin_utc(spark)
-    return read_lines_table(spark, table_path(tables_dir, "archive_lines"))
+    df = read_lines_table(spark, table_path(tables_dir, "archive_lines"))
+    return spread(df, spark.sparkContext.defaultParallelism)
 
 
 def bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def ingest_bronze(spark: SparkSession, landing_root: str, bronze_path: str, chec
     """Load every landed file not loaded before, then stop."""
     pin_utc(spark)
     rows = parse_lines(stream_landed_lines(spark, landing_root, max_files_per_batch))
+    rows = rows.select(*BRONZE_SCHEMA.fieldNames())
     query = (rows.writeStream.format("parquet")
              .partitionBy("kind")
              .option("checkpointLocation", checkpoint)
