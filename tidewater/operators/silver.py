@@ -67,12 +67,47 @@ def refine(bronze: DataFrame, kind: str, keep_order: bool = True) -> DataFrame:
     return _of_kinds(bronze, [spec]).select(*cols)
 
 
+def _digest():
+    """128 bits of the raw text: equal digests mean equal texts."""
+    return F.struct(F.xxhash64(F.lit(1), F.col("_line")).alias("a"),
+                    F.xxhash64(F.lit(2), F.col("_line")).alias("b"))
+
+
 def first_copies(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per ``keys`` value (NULL keys form one group): the first copy."""
+    """One row per ``keys`` value (NULL keys form one group): the first copy,
+    from the file with the earliest hour, then with the smallest raw text.
+
+    Exact, without moving raw text through the shuffle: the aggregate orders
+    copies by (hour, text digest) and also records whether the copies in the
+    earliest hour have more than one distinct text.  Only keys flagged that
+    way - which takes two different texts for one id in one hour - are
+    resolved again by comparing the texts themselves.  The aggregate is
+    checkpointed so the flag check does not recompute it.
+    """
+    from tidewater.session import checkpoint_root
+    checkpoint_root(rows.sparkSession)
     rest = [c for c in columns if c not in keys]
-    picked = rows.groupBy(*keys).agg(
+    order = F.struct(F.col("_hour").alias("h"), _digest().alias("d"))
+    hour_desc = F.struct((-F.unix_micros(F.col("_hour"))).alias("h"), _digest().alias("d"))
+    agg = rows.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), order).alias("_first"),
+        F.min(order).alias("_lo"),
+        F.max(hour_desc).alias("_hi"),
+    )
+    agg = agg.select(*keys, "_first", (F.col("_lo")["d"] != F.col("_hi")["d"]).alias("_tied"))
+    agg = agg.checkpoint(eager=True)
+    settled = agg.where(~F.col("_tied")).select(*keys, "_first.*").select(*columns)
+    tied = agg.where(F.col("_tied")).select(*keys)
+    if tied.limit(1).count() == 0:
+        return settled
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(tied[k])
+        cond = c if cond is None else cond & c
+    again = rows.join(tied, cond, "left_semi")
+    exact = again.groupBy(*keys).agg(
         F.min_by(F.struct(*rest), F.struct(*ORDER_COLUMNS)).alias("_first"))
-    return picked.select(*keys, "_first.*").select(*columns)
+    return settled.unionByName(exact.select(*keys, "_first.*").select(*columns))
 
 
 def silver(bronze: DataFrame, kind: str) -> DataFrame:
