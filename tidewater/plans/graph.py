@@ -52,47 +52,48 @@ def repo_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100
                       "contributors")
 
 
-def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
+             max_sweeps: int = 400, check_every: int = 5) -> DataFrame:
     """PageRank of repository nodes on the undirected user-repository graph.
 
     Users and repositories are separate node kinds; every edge is a distinct
     (user, repo) pair.  Scores start at degree / (2 E), the walk's stationary
-    distribution, and are iterated until the largest change is below
-    ``tol`` (a contraction by ``damping`` each round).
+    distribution, and are refined by Gauss-Seidel sweeps - repositories from
+    users, then users from the new repository scores - each of which shrinks
+    the error by ``damping`` squared.  Every ``check_every`` sweeps the
+    scores are checkpointed and the run stops once no repository score moved
+    by more than ``rel_tol`` of itself.
     """
     checkpoint_root(spark)
-    edges = _cut(edges.select("user_id", "repo_id").distinct())
+    edges = edges.select("user_id", "repo_id").distinct()
     udeg = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("udeg"))
     rdeg = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("rdeg"))
-    counts = udeg.agg(F.count(F.lit(1)).alias("u"), F.sum("udeg").alias("e")).first()
-    n_nodes = counts["u"] + rdeg.count()
-    two_e = 2.0 * counts["e"]
+    weighted = _cut(edges.join(udeg, "user_id").join(rdeg, "repo_id"))
+    sizes = weighted.agg(F.countDistinct("user_id").alias("u"), F.countDistinct("repo_id").alias("r"),
+                         F.count(F.lit(1)).alias("e")).first()
+    n_nodes, two_e = sizes["u"] + sizes["r"], 2.0 * sizes["e"]
     base = (1 - damping) / n_nodes
-    us = _cut(udeg.select("user_id", "udeg", (F.col("udeg") / two_e).alias("s")))
-    rs = _cut(rdeg.select("repo_id", "rdeg", (F.col("rdeg") / two_e).alias("s")))
-    # Gauss-Seidel sweeps: repositories from users, then users from the new
-    # repository scores; each sweep contracts the error by damping squared.
-    check_every = 4
-    for i in range(1, max_rounds + 1):
-        to_repo = (edges.join(us, "user_id").groupBy("repo_id")
-                   .agg(F.sum(F.col("s") / F.col("udeg")).alias("inflow")))
-        new_rs = rs.select("repo_id", "rdeg").join(to_repo, "repo_id").select(
-            "repo_id", "rdeg", (F.lit(base) + damping * F.col("inflow")).alias("s"))
-        to_user = (edges.join(new_rs, "repo_id").groupBy("user_id")
-                   .agg(F.sum(F.col("s") / F.col("rdeg")).alias("inflow")))
-        us = us.select("user_id", "udeg").join(to_user, "user_id").select(
-            "user_id", "udeg", (F.lit(base) + damping * F.col("inflow")).alias("s"))
-        if i % check_every == 0:
-            new_rs, us = _cut(new_rs), _cut(us)
-            delta = new_rs.join(rs.select("repo_id", F.col("s").alias("o")), "repo_id").agg(
-                F.max(F.abs(F.col("s") - F.col("o"))).alias("d")).first()["d"]
-            rs = new_rs
-            if (delta or 0.0) < tol:
-                break
-        else:
-            rs = new_rs
-    return rs.select("repo_id", F.col("rdeg").cast("bigint").alias("degree"), F.col("s").alias("score"))
+    us = _cut(udeg.select("user_id", (F.col("udeg") / two_e).alias("s")))
+    rs = _cut(rdeg.select("repo_id", (F.col("rdeg") / two_e).alias("s")))
+    for sweep in range(1, max_sweeps + 1):
+        check = sweep % check_every == 0
+        new_rs = (weighted.join(us, "user_id").groupBy("repo_id")
+                  .agg((F.lit(base) + damping * F.sum(F.col("s") / F.col("udeg"))).alias("s")))
+        if check:
+            new_rs = _cut(new_rs)
+        us = (weighted.join(new_rs, "repo_id").groupBy("user_id")
+              .agg((F.lit(base) + damping * F.sum(F.col("s") / F.col("rdeg"))).alias("s")))
+        if not check:
+            continue
+        us = _cut(us)
+        # Relative movement over the last ``check_every`` sweeps.
+        moved = (new_rs.join(rs.withColumnRenamed("s", "o"), "repo_id")
+                 .agg(F.max(F.abs(F.col("s") - F.col("o")) / F.col("s")).alias("m")).first()["m"])
+        rs = new_rs
+        if (moved or 0.0) < rel_tol:
+            break
+    out = rs.join(rdeg, "repo_id")
+    return out.select("repo_id", F.col("rdeg").cast("bigint").alias("degree"), F.col("s").alias("score"))
 
 
 def _rows(spark, tables_dir, kinds=None, extra=()):
