@@ -48,6 +48,8 @@ def test_refresh_split_equals_single_run(spark):
         for i in range(5):
             lines.append((src, event(h * 10 + i, "WatchEvent", created_at=f"2024-12-1{5 + h % 2}T0{h}:00:00Z",
                                      repo=(i % 3, f"org1/r{i % 3}"), payload={"action": "started"})))
+            lines.append((src, event(500 + h * 10 + i, "PushEvent", created_at=f"2024-12-1{4 + h}T0{h}:00:00Z",
+                                     actor=(i % 2, f"user{i % 2}"))))
         lines.append((src, event(h * 10, "WatchEvent", repo=(0, "org1/r0"), payload={"action": "started"})))
     one = fresh_folder(spark, "landing").replace("file:", "")
     write_archive(one, lines)
@@ -61,6 +63,11 @@ def test_refresh_split_equals_single_run(spark):
     a = sorted(tuple(r) for r in read_report(spark, single, "repo_popularity", POPULARITY_SCHEMA).collect())
     b = sorted(tuple(r) for r in read_report(spark, split, "repo_popularity", POPULARITY_SCHEMA).collect())
     assert a == b and len(a) > 0
+    rating = ("user_id bigint, user_login string, pr_count bigint, review_count bigint, issue_count bigint, "
+              "push_count bigint, total_events bigint, activity_score bigint, day string")
+    a = sorted(tuple(r) for r in read_report(spark, single, "daily_user_rating", rating).collect())
+    b = sorted(tuple(r) for r in read_report(spark, split, "daily_user_rating", rating).collect())
+    assert a == b
 
 
 def test_session_gap_of_exactly_thirty_minutes_splits(spark):

@@ -40,3 +40,13 @@ def whole_seconds(ts: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """Whole hours from ``earlier`` to ``later`` (both already on hour boundaries)."""
     return F.floor((F.unix_seconds(later) - F.unix_seconds(earlier)) / 3600).cast("bigint")
+
+
+def on_days(ts: Column, days: list) -> Column:
+    """``ts`` falls on one of ``days`` (UTC dates), as half-open timestamp
+    ranges that Parquet row-group statistics can prune on."""
+    cond = F.lit(False)
+    for d in sorted(set(days)):
+        start = F.lit(str(d)).cast("timestamp")
+        cond = cond | ((ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY")))
+    return cond

@@ -36,7 +36,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
                       F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users"), "events")
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ per day: a few kilobytes per day whatever the volume."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     return rows.groupBy(utc_day(F.col("event_time")).alias("day")).agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import utc_day
+from tidewater.functions.time import on_days, utc_day
 from tidewater.plans.gold import repo_popularity
 from tidewater.sources.tables import read_back, replace_partitions
 from tidewater.streaming.silver import read_silver
@@ -24,9 +24,14 @@ def refresh_popularity_dates(spark: SparkSession, watch_path: str, report_path:
                              new_ids: DataFrame) -> None:
     """Recompute the report for the dates of ``new_ids`` (id, event_time) only."""
     watch = read_silver(spark, "watch", watch_path)
-    dates = new_ids.select(utc_day(F.col("event_time")).alias("_d")).distinct()
-    touched = watch.join(dates, utc_day(watch["event_time"]).eqNullSafe(dates["_d"]), "left_semi")
-    report = repo_popularity(touched)
+    # Calendar days: a short list whatever the volume; as range predicates
+    # they reach the typed table's scan.
+    dates = [r["_d"] for r in new_ids.select(utc_day(F.col("event_time")).alias("_d")).distinct().collect()]
+    known = [d for d in dates if d is not None]
+    cond = on_days(F.col("event_time"), known)
+    if len(known) < len(dates):
+        cond = cond | F.col("event_time").isNull()
+    report = repo_popularity(watch.where(cond))
     # Partition values are dates, with NULL dates as a partition of their own.
     replace_partitions(report.select(*POPULARITY_COLUMNS), report_path, ["report_date"])
 

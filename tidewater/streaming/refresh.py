@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import on_days
 from tidewater.plans import gold
 from tidewater.schemas import KINDS
 from tidewater.session import pin_utc
@@ -77,10 +78,14 @@ def refresh_reports(spark: SparkSession, layout: Layout, since) -> None:
     touched = (read_bronze(spark, layout.bronze)
                .where((F.col("ingested_at") >= F.lit(since)) & F.col("type").isin(rated_types)
                       & F.col("ts_created").isNotNull())
-               .select(F.date_format("ts_created", "yyyy-MM-dd").alias("_day")).distinct())
-    ratings = gold.daily_user_rating_all_days(rating_rows(tables))
-    ratings = ratings.join(touched, ratings["day"] == touched["_day"], "left_semi")
-    replace_partitions(ratings, layout.report("daily_user_rating"), ["day"])
+               .select(F.to_date("ts_created").alias("_day")).distinct())
+    # Calendar days: a short list whatever the volume, so it is brought to
+    # the driver and turned into range predicates that reach the scans.
+    days = [r["_day"] for r in touched.collect()]
+    if days:
+        rows = rating_rows(tables).where(on_days(F.col("event_time"), days))
+        ratings = gold.daily_user_rating_all_days(rows)
+        replace_partitions(ratings, layout.report("daily_user_rating"), ["day"])
 
     weekly = gold.pr_cycle_weekly(gold.pr_milestones(tables["pr"], tables["pr_review"]))
     overwrite(weekly, layout.report("pr_cycle_weekly"))
