@@ -105,3 +105,21 @@ def test_hourly_type_counts_split_runs_equal_one_run(spark):
         results.append(sorted((r["window_start"].hour, r["type"], r["events"])
                               for r in read_hourly_counts(spark, lake.report("hourly")).collect()))
     assert results[0] == results[1] == [(0, "PushEvent", 1), (1, "WatchEvent", 1), (22, "PushEvent", 1)]
+
+
+def test_watermarked_dedup_drops_copies_within_the_delay(spark):
+    from tidewater.streaming.analytics import watermarked_dedup_stream
+    landing = fresh_folder(spark, "landing").replace("file:", "")
+    lake = Layout(fresh_folder(spark, "lake"))
+    write_archive(landing, [("2024-12-16/2024-12-16-1.json.gz", event(1, "PushEvent", created_at="2024-12-16T01:00:00Z")),
+                            ("2024-12-16/2024-12-16-1.json.gz", event(1, "PushEvent", created_at="2024-12-16T01:00:00Z")),
+                            ("2024-12-16/2024-12-16-1.json.gz", event(1, "WatchEvent", created_at="2024-12-16T01:00:00Z"))])
+    out = lake.report("dedup")
+    ingest_bronze(spark, landing, lake.bronze, lake.checkpoint("bronze"))
+    watermarked_dedup_stream(spark, lake.bronze, out, lake.checkpoint("dedup"))
+    write_archive(landing, [("2024-12-16/2024-12-16-3.json.gz", event(1, "PushEvent", created_at="2024-12-16T01:00:00Z")),
+                            ("2024-12-16/2024-12-16-3.json.gz", event(2, "PushEvent", created_at="2024-12-16T03:00:00Z"))])
+    ingest_bronze(spark, landing, lake.bronze, lake.checkpoint("bronze"))
+    watermarked_dedup_stream(spark, lake.bronze, out, lake.checkpoint("dedup"))
+    got = sorted((r["type"], r["id"]) for r in spark.read.parquet(out).collect())
+    assert got == [("PushEvent", 1), ("PushEvent", 2), ("WatchEvent", 1)]
