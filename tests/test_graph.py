@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidewater.plans.graph import pagerank, repo_components
 
