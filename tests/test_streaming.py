@@ -123,3 +123,21 @@ def test_watermarked_dedup_drops_copies_within_the_delay(spark):
     watermarked_dedup_stream(spark, lake.bronze, out, lake.checkpoint("dedup"))
     got = sorted((r["type"], r["id"]) for r in spark.read.parquet(out).collect())
     assert got == [("PushEvent", 1), ("PushEvent", 2), ("WatchEvent", 1)]
+
+
+def test_register_tables_is_idempotent(spark):
+    from tidewater.schemas import KINDS
+    from tidewater.streaming.refresh import register_tables
+    layout = Layout(fresh_folder(spark, "lake"))
+    names = register_tables(spark, layout, "activity_test")
+    assert register_tables(spark, layout, "activity_test") == names
+    for kind, spec in KINDS.items():
+        table = spark.table(f"activity_test.silver_{kind}")
+        assert sorted(table.columns) == sorted(spec.columns)
+        assert table.count() == 0
+    landing = fresh_folder(spark, "landing").replace("file:", "")
+    write_archive(landing, [("2024-12-16/2024-12-16-1.json.gz", event(1, "WatchEvent", payload={"action": "started"}))])
+    ingest_bronze(spark, landing, layout.bronze, layout.checkpoint("bronze"))
+    refine_kind(spark, "watch", layout.bronze, layout.silver("watch"), layout.checkpoint("watch"))
+    register_tables(spark, layout, "activity_test")
+    assert spark.table("activity_test.silver_watch").where("action = 'started'").count() == 1

@@ -111,3 +111,23 @@ def read_report(spark: SparkSession, layout: Layout, name: str, schema) -> DataF
     if not has_data_files(spark, path):
         return spark.createDataFrame([], st)
     return read_back(spark, path, st)
+
+
+def register_tables(spark: SparkSession, layout: Layout, database: str = "activity") -> list[str]:
+    """Create the catalog entries of the ten typed tables if they do not
+    exist, over their folders in ``layout``, and pick up partitions the
+    streams have added since; running it again changes nothing else.
+    Seven tables are partitioned by ``action``.  Returns the qualified
+    table names."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for kind, spec in KINDS.items():
+        name = f"`{database}`.`silver_{kind}`"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+        part = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} "
+                  f"LOCATION '{layout.silver(kind)}'")
+        if spec.partition_by and has_data_files(spark, layout.silver(kind)):
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+        names.append(f"{database}.silver_{kind}")
+    return names
