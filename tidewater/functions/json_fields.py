@@ -3,7 +3,7 @@
 Archive lines are parsed once with ``try_parse_json``; every field is then
 read with ``try_variant_get``, which navigates the binary variant without
 re-parsing text and never fails a task on a badly typed value.  The readers
-here tighten Spark's casts where they are looser than the data contract:
+here tighten Spark's casts where they are looser than the typed tables allow:
 
 * integers accept only JSON integers or strings of digits (``true``, ``1.5``
   and ``" 12"`` give NULL);
