@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json_fields import json_field
 from tidewater.functions.time import file_hour
-from tidewater.schemas import ENVELOPE, KINDS, EventKind
+from tidewater.schemas import ENVELOPE, EventKind, KINDS
+from tidewater.session import checkpoint_root
+
 
 #: Order key of a copy: file hour first (unknown hours last), then raw text.
 ORDER_COLUMNS = ["_hour", "_line"]
 LAST_HOUR = "9999-12-31 23:00:00"
 
 
-def _order_columns() -> list:
+def copy_order_columns() -> list:
+    """``_hour`` (the archive file's hour) and ``_line`` (the raw text): the
+    order in which copies of one event compete."""
     last = F.lit(LAST_HOUR).cast("timestamp")
     return [F.coalesce(file_hour(F.col("source_file")), last).alias("_hour"),
             F.col("line").alias("_line")]
@@ -63,7 +67,7 @@ def refine(bronze: DataFrame, kind: str, keep_order: bool = True) -> DataFrame:
     cols = envelope_columns(bronze)
     cols += [nested_field(bronze, "payload", path, t).alias(name) for name, path, t in spec.fields]
     if keep_order:
-        cols += _order_columns()
+        cols += copy_order_columns()
     return _of_kinds(bronze, [spec]).select(*cols)
 
 
@@ -84,7 +88,6 @@ def first_copies(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFr
     resolved again by comparing the texts themselves.  The aggregate is
     checkpointed so the flag check does not recompute it.
     """
-    from tidewater.session import checkpoint_root
     checkpoint_root(rows.sparkSession)
     rest = [c for c in columns if c not in keys]
     order = F.struct(F.col("_hour").alias("h"), _digest().alias("d"))
@@ -137,7 +140,7 @@ def activity(bronze: DataFrame, kinds: Iterable[str] | None = None,
                 cond = F.col("kind") == spec.name
                 branches = F.when(cond, expr) if branches is None else branches.when(cond, expr)
         cols.append((branches if branches is not None else F.lit(None)).alias(name))
-    rows = _of_kinds(bronze, specs).select(*cols, *_order_columns())
+    rows = _of_kinds(bronze, specs).select(*cols, *copy_order_columns())
     columns = ["kind"] + [c for c in
                           ["id", "event_time"] + [c for c, _, _, _ in ENVELOPE] + extra]
     return first_copies(rows, ["kind", "id"], columns)

@@ -5,8 +5,9 @@
   organisation and merge week.
 * ``repo_popularity`` - stars gained per repository per day, ranked.
 
-Inputs are typed tables (or frames with the same columns); no table names
-or paths appear here.
+The transforms take typed tables (or frames with the same columns); the
+``run_*`` jobs at the end take a folder of tables, refine the raw lines and
+write or return the report.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day, whole_seconds
 from tidewater.operators.ranking import rank_desc
+from tidewater.operators.silver import activity, silver
+from tidewater.session import fresh_folder
+from tidewater.sources.tables import (
+    bronze_snapshot,
+    read_back,
+    read_table,
+    replace_partitions,
+    write_and_read,
+)
+
 
 #: Weights of the activity score per kind of event.
 SCORE_WEIGHTS = {"pr": 5, "pr_review": 3, "issues": 2, "push": 1}
@@ -135,35 +146,27 @@ def top_repos_daily(watch: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _bronze(spark, tables_dir):
-    from tidewater.sources.tables import bronze_snapshot
     return bronze_snapshot(spark, tables_dir)
 
 
 def stored_cursor_day(spark, tables_dir: str) -> str:
     """The day of the stored download cursor, the day the rating job scores."""
-    from tidewater.sources.tables import read_table
     row = read_table(spark, tables_dir, "download_cursor").select("current_date").first()
     return row["current_date"]
 
 
 def run_repo_popularity(spark, tables_dir: str) -> DataFrame:
-    from tidewater.operators.silver import silver
-    from tidewater.sources.tables import write_and_read
     return write_and_read(spark, repo_popularity(silver(_bronze(spark, tables_dir), "watch")),
                           "repo_popularity")
 
 
 def run_top_repos_daily(spark, tables_dir: str, k: int = 10) -> DataFrame:
-    from tidewater.operators.silver import silver
     return top_repos_daily(silver(_bronze(spark, tables_dir), "watch"), k)
 
 
 def run_daily_user_rating(spark, tables_dir: str, day: str | None = None) -> DataFrame:
     """Score one day (default: the stored cursor's day) and replace only that
     day's partition of the report table."""
-    from tidewater.operators.silver import activity
-    from tidewater.session import fresh_folder
-    from tidewater.sources.tables import read_back, replace_partitions
     day = day or stored_cursor_day(spark, tables_dir)
     rows = daily_user_rating(activity(_bronze(spark, tables_dir), RATING_KINDS), day)
     path = fresh_folder(spark, "daily_user_rating")
@@ -173,9 +176,6 @@ def run_daily_user_rating(spark, tables_dir: str, day: str | None = None) -> Dat
 
 def run_daily_user_rating_backfill(spark, tables_dir: str) -> DataFrame:
     """Every day with activity, each written as its own partition."""
-    from tidewater.operators.silver import activity
-    from tidewater.session import fresh_folder
-    from tidewater.sources.tables import read_back, replace_partitions
     rows = daily_user_rating_all_days(activity(_bronze(spark, tables_dir), RATING_KINDS))
     path = fresh_folder(spark, "daily_user_rating")
     replace_partitions(rows, path, ["day"])
@@ -189,13 +189,11 @@ def daily_top_contributors(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def run_daily_top_contributors(spark, tables_dir: str, k: int = 10) -> DataFrame:
-    from tidewater.operators.silver import activity
     ratings = daily_user_rating_all_days(activity(_bronze(spark, tables_dir), RATING_KINDS))
     return daily_top_contributors(ratings, k)
 
 
 def _pr_and_reviews(spark, tables_dir):
-    from tidewater.operators.silver import silver
     b = _bronze(spark, tables_dir)
     return silver(b, "pr"), silver(b, "pr_review")
 
@@ -205,7 +203,6 @@ def run_pr_milestones(spark, tables_dir: str) -> DataFrame:
 
 
 def run_pr_cycle_weekly(spark, tables_dir: str) -> DataFrame:
-    from tidewater.sources.tables import write_and_read
     weekly = pr_cycle_weekly(pr_milestones(*_pr_and_reviews(spark, tables_dir)))
     return write_and_read(spark, weekly, "pr_cycle_weekly")
 
@@ -261,5 +258,4 @@ def repo_popularity_by_id(watch: DataFrame) -> DataFrame:
 
 
 def run_repo_popularity_by_id(spark, tables_dir: str) -> DataFrame:
-    from tidewater.operators.silver import silver
     return repo_popularity_by_id(silver(_bronze(spark, tables_dir), "watch"))

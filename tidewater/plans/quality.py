@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import file_hour, hours_between
 from tidewater.operators.bronze import line_status
-from tidewater.operators.silver import first_copies, nested_field
+from tidewater.operators.silver import copy_order_columns, first_copies, nested_field
 from tidewater.schemas import KIND_OF_TYPE
+from tidewater.sources.tables import bronze_snapshot
+
 
 
 def _is_object() -> F.Column:
@@ -64,12 +66,11 @@ def late_arrival_report(bronze: DataFrame) -> DataFrame:
 def typed_events(bronze: DataFrame) -> DataFrame:
     """One row per distinct (type, id) of events with a type and a time,
     any type (the first copy: earliest file hour, then smallest text)."""
-    from tidewater.operators.silver import _order_columns
     rows = (bronze.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
             .select("type", "id", "ts_created",
                     nested_field(bronze, "actor", "$.id", "bigint").alias("actor_id"),
                     nested_field(bronze, "repo", "$.id", "bigint").alias("repo_id"),
-                    *_order_columns()))
+                    *copy_order_columns()))
     return first_copies(rows, ["type", "id"], ["type", "id", "ts_created", "actor_id", "repo_id"])
 
 
@@ -99,7 +100,6 @@ def sampled_type_mix(bronze: DataFrame, fraction: float = 0.01, seed: int = 17)
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidewater.sources.tables import bronze_snapshot
     return bronze_snapshot(spark, tables_dir)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day, whole_seconds
 from tidewater.operators.bronze import parse_lines
+from tidewater.operators.silver import copy_order_columns, first_copies
 from tidewater.plans.gold import pr_first_times
 from tidewater.schemas import KINDS
 from tidewater.session import pin_utc
@@ -21,6 +22,7 @@ from tidewater.sources.archive_lines import stream_landed_lines
 from tidewater.sources.files import has_data_files
 from tidewater.sources.tables import append, overwrite, read_back
 from tidewater.streaming.bronze import run_until_done, stream_bronze
+from tidewater.streaming.silver import drop_known
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -61,10 +63,8 @@ def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, seen_pat
     version, written as version ``batch_id``.  Both writes replace only this
     batch's own partitions, so a replayed batch reproduces them exactly.
     """
-    from tidewater.operators.silver import _order_columns, first_copies
-    from tidewater.streaming.silver import drop_known
     ev = (batch.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
-          .select("type", "id", "ts_created", *_order_columns()))
+          .select("type", "id", "ts_created", *copy_order_columns()))
     firsts = first_copies(ev, ["type", "id"], ["type", "id", "ts_created"])
     seen_schema = "type string, id bigint, ts_created timestamp, batch_id bigint"
     if has_data_files(spark, seen_path):
