@@ -77,7 +77,8 @@ def _digest():
                     F.xxhash64(F.lit(2), F.col("_line")).alias("b"))
 
 
-def first_copies(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def first_copies(rows: DataFrame, keys: list[str], columns: list[str],
+                 stage: str | None = None) -> DataFrame:
     """One row per ``keys`` value (NULL keys form one group): the first copy,
     from the file with the earliest hour, then with the smallest raw text.
 
@@ -86,7 +87,9 @@ def first_copies(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFr
     earliest hour have more than one distinct text.  Only keys flagged that
     way - which takes two different texts for one id in one hour - are
     resolved again by comparing the texts themselves.  The aggregate is
-    checkpointed so the flag check does not recompute it.
+    materialised once so the flag check does not recompute it: written to
+    ``stage`` when given (a scratch folder the caller removes when done, as
+    a long-running stream does after each batch), else checkpointed.
     """
     checkpoint_root(rows.sparkSession)
     rest = [c for c in columns if c not in keys]
@@ -98,7 +101,11 @@ def first_copies(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFr
         F.max(hour_desc).alias("_hi"),
     )
     agg = agg.select(*keys, "_first", (F.col("_lo")["d"] != F.col("_hi")["d"]).alias("_tied"))
-    agg = agg.checkpoint(eager=True)
+    if stage is not None:
+        agg.write.mode("overwrite").parquet(stage)
+        agg = rows.sparkSession.read.parquet(stage)
+    else:
+        agg = agg.checkpoint(eager=True)
     settled = agg.where(~F.col("_tied")).select(*keys, "_first.*").select(*columns)
     tied = agg.where(F.col("_tied")).select(*keys)
     if tied.limit(1).count() == 0:

@@ -17,9 +17,9 @@ from tidewater.operators.bronze import parse_lines
 from tidewater.operators.silver import copy_order_columns, first_copies
 from tidewater.plans.gold import pr_first_times
 from tidewater.schemas import KINDS
-from tidewater.session import pin_utc
+from tidewater.session import fresh_folder, pin_utc
 from tidewater.sources.archive_lines import stream_landed_lines
-from tidewater.sources.files import has_data_files
+from tidewater.sources.files import has_data_files, remove_own_folder
 from tidewater.sources.tables import append, overwrite, read_back
 from tidewater.streaming.bronze import run_until_done, stream_bronze
 from tidewater.streaming.silver import drop_known
@@ -65,7 +65,8 @@ def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, seen_pat
     """
     ev = (batch.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
           .select("type", "id", "ts_created", *copy_order_columns()))
-    firsts = first_copies(ev, ["type", "id"], ["type", "id", "ts_created"])
+    stage = fresh_folder(spark, "stage-hourly")
+    firsts = first_copies(ev, ["type", "id"], ["type", "id", "ts_created"], stage=stage)
     seen_schema = "type string, id bigint, ts_created timestamp, batch_id bigint"
     if has_data_files(spark, seen_path):
         earlier = spark.read.schema(seen_schema).parquet(seen_path).where(F.col("batch_id") < batch_id)
@@ -77,6 +78,7 @@ def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, seen_pat
     merged = (previous.unionByName(delta).groupBy("window_start", "window_end", "type")
               .agg(F.sum("events").cast("bigint").alias("events")))
     merged.write.mode("overwrite").parquet(f"{counts_path}/version={batch_id}")
+    remove_own_folder(spark, stage)
 
 
 def hourly_counts_of(events: DataFrame) -> DataFrame:

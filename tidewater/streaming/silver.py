@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.silver import first_copies, refine
 from tidewater.schemas import KINDS
-from tidewater.sources.files import has_data_files
+from tidewater.session import fresh_folder
+from tidewater.sources.files import has_data_files, remove_own_folder
 from tidewater.sources.tables import append, read_back
 from tidewater.streaming.bronze import run_until_done, stream_bronze
 
@@ -52,8 +53,10 @@ def drop_known(rows: DataFrame, stored: DataFrame, keys) -> DataFrame:
 
 def refine_batch(spark: SparkSession, batch: DataFrame, kind: str, table_path: str) -> None:
     spec = KINDS[kind]
-    firsts = first_copies(batch, ["id"], spec.columns)
+    stage = fresh_folder(spark, f"stage-{kind}")
+    firsts = first_copies(batch, ["id"], spec.columns, stage=stage)
     append(only_new(spark, firsts, table_path), table_path, list(spec.partition_by))
+    remove_own_folder(spark, stage)
 
 
 def start_refine(spark: SparkSession, kind: str, bronze_path: str, table_path: str,
