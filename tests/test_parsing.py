@@ -11,6 +11,7 @@ F1 = "2024-12-16/2024-12-16-10.json.gz"
 
 
 def test_every_line_gives_one_bronze_row(spark):
+    # Broken and non-object lines, made up for the test.
     rows = [(F1, "{bad"), (F1, ""), (F1, "null"), (F1, "[]"), (F1, '"text"'),
             (F1, event("7", "ForkEvent")), (F1, event(7, "WatchEvent", payload={"action": "started"}))]
     bronze = bronze_view(parse_lines(lines_frame(spark, rows)))

@@ -17,6 +17,7 @@ def _bronze(spark, rows):
 
 
 def test_quarantine_reasons(spark):
+    # Broken lines and a junk error page, made up for the test.
     rows = [(F9, ""), (F9, "{bad"), (F9, "null"), (F9, "[]"), (F9, "12"), (F9, '"x"'), (F9, "{bad"),
             (F9, "<html>error</html>"), (F9, event(1, "PushEvent")), (F9, '{"unrelated": true}')]
     got = sorted((r["value"], r["reason"]) for r in quarantine_rows(_bronze(spark, rows)).collect())
@@ -26,6 +27,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_quality_summary_counts(spark):
+    # Made-up lines: one broken, others missing an id, a time or a type.
     rows = [(F9, "{bad"), (F9, event(None, "PushEvent")), (F9, event(1, "ForkEvent")),
             (F9, event(2, "PushEvent", created_at=None)), (F9, event(2, "PushEvent", created_at=None)),
             (F9, '{"id": 3}')]
