@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.functions.time import utc_day, whole_seconds
 from tidewater.operators.bronze import parse_lines
@@ -42,6 +43,30 @@ def _complete_to_table(result: DataFrame, path: str, checkpoint: str) -> None:
     run_until_done(query)
 
 
+def _updates_to_log(result: DataFrame, path: str, checkpoint: str) -> None:
+    """Run ``result`` in update mode; each batch appends the rows that
+    changed, tagged with the batch id, as that batch's own partition (a
+    replayed batch rewrites the same partition).  Work per batch follows the
+    batch, not the size of the result."""
+    def write(df, batch_id):
+        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    query = (result.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_until_done(query)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Current rows of an update log: per key (NULLs compare equal), the row
+    of the latest batch."""
+    st = StructType.fromDDL(schema)
+    if not has_data_files(spark, path):
+        return spark.createDataFrame([], st)
+    log = spark.read.schema(StructType(st.fields + [StructField("batch_id", LongType())])).parquet(path)
+    rest = [c for c in st.fieldNames() if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_r"))
+    return latest.select(*keys, "_r.*").select(*st.fieldNames())
+
+
 def stream_silver(spark: SparkSession, kind: str, path: str) -> DataFrame:
     spec = KINDS[kind]
     return spark.readStream.schema(spec.schema).parquet(path)
@@ -121,11 +146,17 @@ def sliding_star_counts(watch: DataFrame) -> DataFrame:
                          "repo_id", "stars")
 
 
+SLIDING_SCHEMA = "window_start timestamp, window_end timestamp, repo_id bigint, stars bigint"
+
+
 def repo_stars_sliding_7d(spark: SparkSession, watch_path: str, out_path: str, checkpoint: str) -> None:
     pin_utc(spark)
     use_rocksdb(spark)
-    _complete_to_table(sliding_star_counts(stream_silver(spark, "watch", watch_path)), out_path,
-                       checkpoint)
+    _updates_to_log(sliding_star_counts(stream_silver(spark, "watch", watch_path)), out_path, checkpoint)
+
+
+def read_sliding_stars(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_latest(spark, out_path, ["window_start", "repo_id"], SLIDING_SCHEMA)
 
 
 def daily_star_counts(watch: DataFrame) -> DataFrame:
@@ -133,11 +164,17 @@ def daily_star_counts(watch: DataFrame) -> DataFrame:
             .agg(F.count("id").alias("stars_gained")))
 
 
+LIVE_STARS_SCHEMA = "report_date date, repo_name string, org_name string, stars_gained bigint"
+
+
 def live_repo_stars(spark: SparkSession, watch_path: str, out_path: str, checkpoint: str) -> None:
     pin_utc(spark)
     use_rocksdb(spark)
-    _complete_to_table(daily_star_counts(stream_silver(spark, "watch", watch_path)), out_path,
-                       checkpoint)
+    _updates_to_log(daily_star_counts(stream_silver(spark, "watch", watch_path)), out_path, checkpoint)
+
+
+def read_live_stars(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_latest(spark, out_path, ["report_date", "repo_name", "org_name"], LIVE_STARS_SCHEMA)
 
 
 # -- sessions -----------------------------------------------------------------
@@ -200,8 +237,7 @@ MILESTONE_SCHEMA = ("pr_id bigint, opened_time timestamp, first_review_time time
 
 def read_milestones(spark: SparkSession, log_path: str) -> DataFrame:
     """Current milestones: per PR, the row of its latest batch."""
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(MILESTONE_SCHEMA)
+    schema = StructType.fromDDL(MILESTONE_SCHEMA)
     if not has_data_files(spark, log_path):
         log = spark.createDataFrame([], schema)
     else:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.time import on_days, utc_day
 from tidewater.plans.gold import repo_popularity
@@ -39,8 +40,7 @@ def refresh_popularity_dates(spark: SparkSession, watch_path: str, report_path:
 
 
 def read_popularity(spark: SparkSession, report_path: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(
+    schema = StructType.fromDDL(
         "report_date date, repo_name string, org_name string, stars_gained bigint, rank int")
     return read_back(spark, report_path, schema)
 

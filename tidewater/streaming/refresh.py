@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.time import on_days
 from tidewater.plans import gold
@@ -105,8 +106,7 @@ def refresh(spark: SparkSession, landing_root: str, layout: Layout) -> None:
 
 
 def read_report(spark: SparkSession, layout: Layout, name: str, schema) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-    st = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     path = layout.report(name)
     if not has_data_files(spark, path):
         return spark.createDataFrame([], st)
