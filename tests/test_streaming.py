@@ -141,3 +141,24 @@ def test_register_tables_is_idempotent(spark):
     refine_kind(spark, "watch", layout.bronze, layout.silver("watch"), layout.checkpoint("watch"))
     register_tables(spark, layout, "activity_test")
     assert spark.table("activity_test.silver_watch").where("action = 'started'").count() == 1
+
+
+def test_live_stars_split_runs_equal_batch_counts(spark):
+    from tidewater.plans.gold import star_counts
+    from tidewater.streaming.analytics import live_repo_stars, read_live_stars
+    landing = fresh_folder(spark, "landing").replace("file:", "")
+    lake = Layout(fresh_folder(spark, "lake"))
+    lines = [(f"2024-12-16/2024-12-16-{h}.json.gz",
+              event(h * 10 + i, "WatchEvent", created_at=f"2024-12-1{5 + i % 2}T0{h}:00:00Z",
+                    repo=(i % 2, f"o/r{i % 2}"), org=None if i % 3 == 0 else (1, "o"),
+                    payload={"action": "started"}))
+             for h in range(3) for i in range(4)]
+    for h in range(3):
+        write_archive(landing, [r for r in lines if r[0].endswith(f"-{h}.json.gz")])
+        ingest_bronze(spark, landing, lake.bronze, lake.checkpoint("bronze"))
+        refine_kind(spark, "watch", lake.bronze, lake.silver("watch"), lake.checkpoint("watch"))
+        live_repo_stars(spark, lake.silver("watch"), lake.report("live"), lake.checkpoint("live"))
+    got = sorted((tuple(r) for r in read_live_stars(spark, lake.report("live")).collect()), key=str)
+    want = sorted((tuple(r) for r in star_counts(read_silver(spark, "watch", lake.silver("watch"))).collect()),
+                  key=str)
+    assert got == want and len(got) == 4
