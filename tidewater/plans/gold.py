@@ -194,8 +194,9 @@ def run_daily_top_contributors(spark, tables_dir: str, k: int = 10) -> DataFrame
 
 
 def _pr_and_reviews(spark, tables_dir):
-    b = _bronze(spark, tables_dir)
-    return silver(b, "pr"), silver(b, "pr_review")
+    """PR events and reviews from one scan of the raw lines."""
+    rows = activity(_bronze(spark, tables_dir), ["pr", "pr_review"], ["action", "pr_id"])
+    return rows.where(F.col("kind") == "pr"), rows.where(F.col("kind") == "pr_review")
 
 
 def run_pr_milestones(spark, tables_dir: str) -> DataFrame:

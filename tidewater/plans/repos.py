@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import utc_day, week_start, whole_seconds
-from tidewater.operators.silver import silver
+from tidewater.operators.silver import activity, silver
 from tidewater.sources.tables import bronze_snapshot
 
 
@@ -246,8 +246,15 @@ def run_review_state_weekly(spark, tables_dir):
     return review_state_weekly(*_silver(spark, tables_dir, "pr_review"))
 
 
+def _two_kinds(spark, tables_dir, kinds, extra):
+    """Rows of two typed tables from one scan of the raw lines."""
+    rows = activity(bronze_snapshot(spark, tables_dir), kinds, extra)
+    return [rows.where(F.col("kind") == k) for k in kinds]
+
+
 def run_issue_state_latest(spark, tables_dir):
-    return issue_state_latest(*_silver(spark, tables_dir, "issues", "issue_comment"))
+    return issue_state_latest(*_two_kinds(spark, tables_dir, ["issues", "issue_comment"],
+                                          ["action", "issue_id", "title"]))
 
 
 def run_issue_resolution_weekly(spark, tables_dir):
@@ -255,7 +262,7 @@ def run_issue_resolution_weekly(spark, tables_dir):
 
 
 def run_branch_lifetime(spark, tables_dir):
-    return branch_lifetime(*_silver(spark, tables_dir, "create", "delete"))
+    return branch_lifetime(*_two_kinds(spark, tables_dir, ["create", "delete"], ["ref_type", "ref_name"]))
 
 
 def run_release_cadence(spark, tables_dir):
@@ -263,7 +270,7 @@ def run_release_cadence(spark, tables_dir):
 
 
 def run_push_pr_link(spark, tables_dir):
-    return push_pr_link(*_silver(spark, tables_dir, "pr", "push"))
+    return push_pr_link(*_two_kinds(spark, tables_dir, ["pr", "push"], ["pr_id", "commit_sha"]))
 
 
 def run_member_additions_weekly(spark, tables_dir):
