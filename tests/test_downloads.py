@@ -63,3 +63,32 @@ def test_fetch_writes_complete_files_only(spark):
     assert got["2025-01-01-0.json.gz"]["status"] == 200 and got["2025-01-01-0.json.gz"]["bytes"] == 7
     assert got["2025-01-01-1.json.gz"]["status"] == 404
     assert os.listdir(os.path.join(landing, "2025-01-01")) == ["2025-01-01-0.json.gz"]
+
+
+def test_daily_download_retries_a_missing_hour(spark):
+    from tidewater.plans.downloads import daily_download
+    mirror = fresh_folder(spark, "mirror").replace("file:", "")
+    os.makedirs(mirror)
+
+    def publish(name):
+        with open(os.path.join(mirror, name), "wb") as fh:
+            fh.write(b"x")
+
+    publish("2024-01-02-2.json.gz")
+    cursor = fresh_folder(spark, "cursor")
+    download.seed_cursor(spark, cursor, "2024-01-02", 2)
+    ledger, landing = fresh_folder(spark, "ledger"), fresh_folder(spark, "landing").replace("file:", "")
+    run1 = {r["file_name"]: r["status"] for r in
+            daily_download(spark, cursor, ledger, landing, f"file://{mirror}").collect()}
+    assert run1 == {"2024-01-02-2.json.gz": 200, "2024-01-02-3.json.gz": 404}
+    assert [tuple(r) for r in download.read_cursor(spark, cursor).collect()] == [("2024-01-02", 4)]
+    publish("2024-01-02-3.json.gz")
+    run2 = {r["file_name"]: r["status"] for r in
+            daily_download(spark, cursor, ledger, landing, f"file://{mirror}").collect()}
+    assert run2 == {"2024-01-02-3.json.gz": 200, "2024-01-02-4.json.gz": 404, "2024-01-02-5.json.gz": 404}
+    assert [tuple(r) for r in download.read_cursor(spark, cursor).collect()] == [("2024-01-02", 6)]
+    all_rows = spark.read.parquet(ledger)
+    assert sorted(r["file_name"] for r in download.gaps(all_rows).collect()) == [
+        "2024-01-02-4.json.gz", "2024-01-02-5.json.gz"]
+    assert sorted(os.listdir(os.path.join(landing, "2024-01-02"))) == [
+        "2024-01-02-2.json.gz", "2024-01-02-3.json.gz"]

@@ -194,8 +194,13 @@ def read_cursor(spark: SparkSession, cursor_root: str) -> DataFrame:
 
 def store_cursor(cursor: DataFrame, cursor_root: str) -> None:
     """Write a new cursor version; readers switch to it only once it is
-    complete, and the previous version stays, so the cursor is never empty."""
+    complete, and the previous version stays, so the cursor is never empty.
+    Versions are strictly increasing (time-based, above the last one)."""
+    spark = cursor.sparkSession
     version = int(time.time() * 1000)
+    if has_data_files(spark, cursor_root):
+        last = spark.read.parquet(cursor_root).agg(F.max("version").alias("v")).first()["v"]
+        version = max(version, (last or 0) + 1)
     (cursor.withColumn("version", F.lit(version).cast("bigint")).coalesce(1)
      .write.mode("append").partitionBy("version").parquet(cursor_root))
 
