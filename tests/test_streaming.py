@@ -162,3 +162,18 @@ def test_live_stars_split_runs_equal_batch_counts(spark):
     want = sorted((tuple(r) for r in star_counts(read_silver(spark, "watch", lake.silver("watch"))).collect()),
                   key=str)
     assert got == want and len(got) == 4
+
+
+def test_refresh_with_bounded_batches_equals_one_batch(spark):
+    lines = [(f"2024-12-16/2024-12-16-{h}.json.gz",
+              event(h * 10 + i, "WatchEvent", repo=(i % 2, f"o/r{i % 2}"), payload={"action": "started"}))
+             for h in range(4) for i in range(3)]
+    results = []
+    for bound in (None, 1):
+        landing = fresh_folder(spark, "landing").replace("file:", "")
+        write_archive(landing, lines)
+        layout = Layout(fresh_folder(spark, "lake"))
+        refresh(spark, landing, layout, max_files_per_batch=bound)
+        results.append(sorted(tuple(r) for r in
+                              read_report(spark, layout, "repo_popularity", POPULARITY_SCHEMA).collect()))
+    assert results[0] == results[1] and results[0]

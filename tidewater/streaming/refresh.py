@@ -96,11 +96,13 @@ def refresh_reports(spark: SparkSession, layout: Layout, since) -> None:
 POPULARITY_SCHEMA = "report_date date, repo_name string, org_name string, stars_gained bigint, rank int"
 
 
-def refresh(spark: SparkSession, landing_root: str, layout: Layout) -> None:
-    """One scheduled run of the whole refresh."""
+def refresh(spark: SparkSession, landing_root: str, layout: Layout,
+            max_files_per_batch: int | None = None) -> None:
+    """One scheduled run of the whole refresh.  ``max_files_per_batch``
+    bounds bronze micro-batches during backfills."""
     pin_utc(spark)
     since = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
-    ingest_bronze(spark, landing_root, layout.bronze, layout.checkpoint("bronze"))
+    ingest_bronze(spark, landing_root, layout.bronze, layout.checkpoint("bronze"), max_files_per_batch)
     refine_all(spark, layout)
     refresh_reports(spark, layout, since)
 
