@@ -46,3 +46,14 @@ def might_contain(filter_: Column, hashed: Column, blocks: int = BLOCKS) -> Colu
     mask = _mask(hashed)
     word = F.get(filter_, F.pmod(hashed, F.lit(blocks)).cast("int"))
     return word.bitwiseAND(mask) == mask
+
+
+def without(rows: DataFrame, key: str, unwanted: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+    """``rows`` whose ``key`` is not in column ``key`` of ``unwanted``; rows with a null key stay.
+
+    Rows that the filter has never seen stay where they are; only possible hits
+    are joined with the unwanted keys.
+    """
+    hashed = F.xxhash64(key)
+    maybe = might_contain(build(unwanted.select(hashed.alias("h")), "h", blocks), hashed, blocks) & F.col(key).isNotNull()
+    return rows.where(~maybe).unionByName(rows.where(maybe).join(unwanted.select(key), key, "left_anti").select(*rows.columns))
