@@ -29,7 +29,7 @@ def _packed(docs: DataFrame, *columns: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject; null and empty texts stay."""
     labels = label_columns(read_table(spark, sf_dir, "labels"))
-    chain = fit_chain(read_table(spark, sf_dir, "documents").select("doc_id", "text"), labels, ["junk", "toxic"])
+    chain = fit_chain(docs.select("doc_id", "text"), labels, ["junk", "toxic"])
     return chain.score(_packed(docs, "text")).where((F.col("p_toxic") < THRESHOLD) | (F.coalesce("text", F.lit("")) == "")).select("doc.*")
 
 
