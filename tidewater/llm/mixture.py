@@ -20,6 +20,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 #: The seeded order of a source is cut into this many equal ranges of hashes.
 RANGES = 4096
+#: Long documents are chosen first, and shorter ones make up for what those miss or exceed.
+SIZE_CLASSES = (4096, 512, 0)
 _LOW_BITS = 51  # a 63-bit order number holds 2**12 ranges of 2**51 numbers
 
 
@@ -56,54 +58,69 @@ def mix(docs: DataFrame, *, source: str = "source", text: str = "text", key: str
     Sources rank by code point, null last, and take the weights in turn.  A null
     or empty text has size 0.  Which documents get the extra copy depends only
     on ``seed``, ``key`` and the text, so reruns agree and rows equal in both
-    are taken together.  The words taken differ from the target by less than the
-    document at the cut.  An empty table gives an empty result.
+    are taken together.  The words taken differ from the target by about half a short
+    document.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
     sized = docs.withColumns({"_size": word_count(F.col(text)), "_place": place, "_source": F.col(source)})
-    narrow = write_and_read(spark, sized.select(F.col("_source").alias("source"), "_size", "_place"), "mixture-sizes")
-    ranges = (narrow.groupBy("source", F.shiftright("_place", _LOW_BITS).alias("range"))
-              .agg(F.sum("_size").alias("words")))
+    size_class = F.lit(len(SIZE_CLASSES) - 1)
+    for i, least in reversed(list(enumerate(SIZE_CLASSES[:-1]))):
+        size_class = F.when(F.col("_size") >= least, F.lit(i)).otherwise(size_class)
+    sized = sized.withColumn("_class", size_class)
+    narrow = write_and_read(spark, sized.select(F.col("_source").alias("source"), "_class", "_size", "_place"), "mixture-sizes")
+    ranges = write_and_read(spark, narrow.groupBy("source", "_class", F.shiftright("_place", _LOW_BITS).alias("range"))
+                            .agg(F.sum("_size").alias("words")), "mixture-ranges")
     totals = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(rank - 1, F.lit(len(weights))) + 1).cast("int"))
-    plan = water_fill(totals.withColumn("weight", weight), max_epochs)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    plan = write_and_read(spark, plan.withColumn("whole", F.floor(rate).cast("int"))
-                          .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mixture-targets")
-    plan = write_and_read(spark, plan.join(_cuts(narrow, ranges, plan), plan["source"].eqNullSafe(F.col("cut_source")), "left")
-                          .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(-1)).alias("cut")),
-                          "mixture-plan").withColumnRenamed("source", "_plan_source")
+    plan = (water_fill(totals.withColumn("weight", weight), max_epochs).withColumn("whole", F.floor(rate).cast("int"))
+            .select("source", "source_size", "target", "whole", F.col("source_size").alias("left"),
+                    (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest"), F.array().cast("array<long>").alias("cuts")))
+    for i in range(len(SIZE_CLASSES)):
+        plan = _cut_class(write_and_read(spark, plan, "mixture-plan"), narrow.where(F.col("_class") == i), ranges.where(F.col("_class") == i))
+    plan = write_and_read(spark, plan.drop("left", "rest"), "mixture-plan").withColumnRenamed("source", "_plan_source")
     # The plan has one row a source and is stored: Spark broadcasts it when its
     # measured size allows, and shuffles otherwise.
     joined = sized.join(plan, sized["_source"].eqNullSafe(plan["_plan_source"]))
-    extra = F.when(F.col("_place") <= F.col("cut"), 1).otherwise(0)
+    extra = F.when(F.col("_place") <= F.get("cuts", F.col("_class")), 1).otherwise(0)
     return (joined.withColumn("_copies", F.col("whole") + extra)
             .withColumnsRenamed({"source_size": "_source_size", "target": "_target"})
-            .drop("_place", "_source", "_plan_source", "whole", "cut"))
+            .drop("_place", "_source", "_class", "_plan_source", "whole", "cuts"))
 
 
-def _cuts(narrow: DataFrame, ranges: DataFrame, plan: DataFrame) -> DataFrame:
-    """The last place of each source that still gets an extra copy.
+def _cut_class(plan: DataFrame, narrow: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add to each source's ``cuts`` the last place in this size class that gets an extra copy.
 
-    Sums per range find the one range where the rest is used up; only that
-    range is looked at document by document.
+    The class takes its share of the ``rest`` still wanted from what is
+    ``left``; what it takes in fact is then subtracted from both.  Sums per
+    range find the one range where the share is used up, and only that range is
+    looked at document by document.
     """
-    wanted = plan.select(F.col("source").alias("cut_source"), "rest")
-    running = F.sum("words").over(Window.partitionBy("source").orderBy("range"))
-    edge = (ranges.withColumn("end", running)
-            .join(wanted, F.col("source").eqNullSafe(F.col("cut_source")))
-            .where("end > rest").groupBy("cut_source", "rest")
-            .agg(F.min_by(F.struct("range", (F.col("end") - F.col("words")).alias("start")), "range").alias("at"))
-            .select("cut_source", "rest", "at.range", "at.start"))
-    inside = (narrow.withColumn("range", F.shiftright("_place", _LOW_BITS)).alias("n")
-              .join(edge.alias("e"), F.col("n.source").eqNullSafe(F.col("e.cut_source")) & (F.col("n.range") == F.col("e.range")))
-              .groupBy("cut_source", "rest", "start", F.col("e.range").alias("range"), "_place").agg(F.sum("_size").alias("words"))
-              .withColumn("end", F.col("start") + F.sum("words").over(Window.partitionBy("cut_source").orderBy("_place"))))
-    last = F.max(F.when(F.col("end") - F.col("words") / 2 <= F.col("rest"), F.col("_place")))
-    before = F.first(F.shiftleft(F.col("range").cast("long"), _LOW_BITS)) - 1
-    return inside.groupBy("cut_source").agg(F.coalesce(last, before).alias("cut"))
+    spark = plan.sparkSession
+    words = ranges.groupBy(F.col("source").alias("s")).agg(F.sum("words").alias("class_words"))
+    wanted = write_and_read(spark, plan.join(words, F.col("source").eqNullSafe(F.col("s"))).where("class_words > 0").select(
+        "s", "class_words", (F.greatest("rest", F.lit(0.0)) * F.col("class_words") / F.col("left")).alias("share")), "mixture-shares")
+    order = Window.partitionBy("source").orderBy("range")
+    edge = (ranges.withColumn("end", F.sum("words").over(order)).withColumn("start", F.col("end") - F.col("words"))
+            .join(wanted, F.col("source").eqNullSafe(F.col("s"))).where("start <= share AND share < end")
+            .select("s", "share", "range", "start"))
+    inside = (narrow.withColumn("at", F.shiftright("_place", _LOW_BITS))
+              .join(edge, F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("range")))
+              .groupBy("s", "share", "range", "start", "_place").agg(F.sum("_size").alias("words"))
+              .withColumn("end", F.col("start") + F.sum("words").over(Window.partitionBy("s").orderBy("_place"))))
+    chosen = F.col("end") - F.col("words") / 2 <= F.col("share")
+    cuts = inside.groupBy(F.col("s").alias("c")).agg(
+        F.coalesce(F.max(F.when(chosen, F.col("_place"))), F.first(F.shiftleft(F.col("range").cast("long"), _LOW_BITS)) - 1).alias("cut"),
+        F.coalesce(F.max(F.when(chosen, F.col("end"))), F.first("start")).alias("used"))
+    # Without an edge the share is as large as the class, and all of it is taken.
+    found = wanted.join(cuts, F.col("s").eqNullSafe(F.col("c")), "left").select(
+        "s", "class_words", F.coalesce("cut", F.lit(2**63 - 1)).alias("cut"), F.coalesce("used", "class_words").alias("used"))
+    return plan.join(found, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        "source", "source_size", "target", "whole", (F.col("left") - F.coalesce("class_words", F.lit(0))).alias("left"),
+        (F.col("rest") - F.coalesce("used", F.lit(0))).alias("rest"),
+        F.array_append("cuts", F.coalesce("cut", F.lit(-1))).alias("cuts"))
 
 
 def run_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
