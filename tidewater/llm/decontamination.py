@@ -60,8 +60,9 @@ def contaminated(docs: DataFrame, items: DataFrame, *, text: str = "text", item:
     hits = write_and_read(spark, seen.join(wanted, "seed").select(
         "text_key", "item_row", (F.col("position") - F.col("item_position")).alias("shift")).distinct(), "test-hits")
     short = tests.where(F.size("item_words") < SPAN)
-    # Only texts with a hit are split again and compared word by word.
-    texts = (keyed.join(hits.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # Only texts with a hit are split again and compared word by word; the others never leave the scan.
+    hit = bloom.build(hits.select(F.xxhash64("text_key").alias("h")), "h")
+    texts = (keyed.where(bloom.might_contain(hit, F.xxhash64("text_key"))).join(hits.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
              .select("text_key", F.split(F.lower("text"), r"[\s\p{Punct}]+").alias("doc_words")))
     laid = hits.join(texts, "text_key").join(tests, "item_row").withColumn(
         "same", F.transform("item_words", lambda w, i: F.when(
