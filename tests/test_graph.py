@@ -59,3 +59,9 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[r][0] - want) <= 1e-4 * want
         assert got[r][1] == deg[index[("r", r)]]
     assert abs(sum(v for v, _ in got.values()) + sum(s[:len(users)]) - 1) < 1e-6
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(500).selectExpr("id AS user_id", "explode(array(id, id + 1)) AS repo_id")
+    got = repo_components(spark, edges).collect()
+    assert len(got) == 501 and {r["component_id"] for r in got} == {0} and got[0]["component_size"] == 501

@@ -1,11 +1,14 @@
 """Bronze parsing and typed refinement of odd lines."""
 
 import datetime as dt
+import gzip
 
 from conftest import event, lines_frame
-from tidewater.operators.bronze import bronze_view, parse_lines
+from tidewater.operators.bronze import bronze_view, line_status, parse_lines
 from tidewater.operators.silver import silver
 from tidewater.schemas import KINDS
+from tidewater.session import pin_utc
+from tidewater.sources.archive_lines import read_landed_lines
 
 F1 = "2024-12-16/2024-12-16-10.json.gz"
 
@@ -87,3 +90,24 @@ def test_typed_tables_have_declared_schema(spark):
         df = silver(bronze, kind)
         assert df.columns == spec.columns
         assert [f.dataType for f in df.schema.fields] == [f.dataType for f in spec.schema.fields]
+
+
+def test_a_line_is_exactly_one_object(spark):
+    pin_utc(spark)
+    # Deliberately odd lines, made up for the test.
+    good = event("1", "WatchEvent")
+    repeated = good[:-1] + ', "id": "2"}'
+    lines = [good, repeated, good + " trailing", good + good, good + ',"~end~"', good + "]", " " + good + " \r", "{}", "1,2"]
+    frame = lines_frame(spark, [(F1, line) for line in lines])
+    got = {r["line"]: r for r in parse_lines(frame).select("line", "id", "type").collect()}
+    assert [line for line in lines if got[line]["type"] == "WatchEvent"] == [good, repeated, " " + good + " \r"]
+    assert got[repeated]["id"] in (1, 2)
+    status = {r[0]: r[1] for r in frame.select("value", line_status(frame["value"])).collect()}
+    assert [line for line in lines if status[line] != "object"] == lines[2:6] + ["1,2"]
+
+
+def test_carriage_returns_stay_in_their_line(spark, tmp_path):
+    (tmp_path / "2024-12-16").mkdir()
+    with gzip.open(tmp_path / F1, "wb") as file:
+        file.write(b"{}\r\na\rb\n")
+    assert sorted(r["value"] for r in read_landed_lines(spark, str(tmp_path)).collect()) == ["a\rb", "{}\r"]

@@ -46,3 +46,10 @@ def test_stored_reads_prune_partitions_and_push_day_ranges(spark):
     rows = rating_rows(silver_frames(spark, layout)).where(on_days(F.col("event_time"), [dt.date(2024, 12, 16)]))
     plan = _plan(gold.daily_user_rating_all_days(rows))
     assert "GreaterThanOrEqual(event_time" in plan and "LessThan(event_time" in plan
+
+
+def test_years_of_days_make_a_flat_condition(spark):
+    days = [dt.date(2015, 1, 1) + dt.timedelta(i) for i in range(5000)]
+    times = spark.range(5000).selectExpr("timestamp'2015-01-01 12:00:00' + make_dt_interval(CAST(id AS int)) AS t")
+    assert times.where(on_days(times["t"], days)).count() == 5000
+    assert times.where(on_days(times["t"], days[::2])).count() == 2500

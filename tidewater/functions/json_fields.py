@@ -17,9 +17,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Closes the list that a line is parsed in.
+_END = "~end~"
+
+
 def parse_line(text: Column) -> Column:
-    """Parse one line into a variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse one line into a variant; NULL when the text is not exactly one JSON value.
+
+    The parser stops after the first value it finds.  Parsed as the first item
+    of a list, the line must be followed by the closing item and nothing else,
+    so trailing text or a second value makes it invalid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    # The one-item array lets the parsed list be used three times and parsed once.
+    return F.get(F.transform(F.array(listed), lambda v: F.when(
+        (F.try_variant_get(v, F.lit("$[1]"), "string") == _END) & F.try_variant_get(v, F.lit("$[2]"), "variant").isNull(),
+        F.try_variant_get(v, F.lit("$[0]"), "variant"))), F.lit(0))
 
 
 def _lit_path(path: str) -> Column:

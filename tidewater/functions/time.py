@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,9 +46,19 @@ def hours_between(later: Column, earlier: Column) -> Column:
 
 def on_days(ts: Column, days: list) -> Column:
     """``ts`` falls on one of ``days`` (UTC dates), as half-open timestamp
-    ranges that Parquet row-group statistics can prune on."""
-    cond = F.lit(False)
-    for d in sorted(set(days)):
-        start = F.lit(str(d)).cast("timestamp")
-        cond = cond | ((ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY")))
-    return cond
+    ranges that Parquet row-group statistics can prune on.
+
+    Neighbouring days share a range, and ranges are joined in halves, so years
+    of days make a flat condition.
+    """
+    ranges: list[list[dt.date]] = []
+    for d in sorted({dt.date.fromisoformat(str(d)) for d in days}):
+        if ranges and ranges[-1][1] == d:
+            ranges[-1][1] = d + dt.timedelta(1)
+        else:
+            ranges.append([d, d + dt.timedelta(1)])
+    conditions = [(ts >= F.lit(str(a)).cast("timestamp")) & (ts < F.lit(str(b)).cast("timestamp")) for a, b in ranges]
+    while len(conditions) > 1:
+        pairs = zip(conditions[::2], conditions[1::2])
+        conditions = [a | b for a, b in pairs] + conditions[len(conditions) // 2 * 2:]
+    return conditions[0] if conditions else F.lit(False)

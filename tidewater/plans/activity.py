@@ -47,7 +47,9 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.005) -> DataFram
 def contributor_profile(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("user_id").isNotNull())
     counts = [F.count_if(F.col("kind") == k).alias(KIND_COLUMNS[k])
-              for k in ("push", "pr", "pr_review", "issues", "issue_comment", "watch")]
+              for k in ("push", "pr", "pr_review", "issues")]
+    counts += [F.count_if(F.col("kind") == "issue_comment").alias("comments"),
+               F.count_if(F.col("kind") == "watch").alias(KIND_COLUMNS["watch"])]
     return rows.groupBy("user_id").agg(
         F.max_by("user_login", F.struct("event_time", "id")).alias("latest_login"),
         *counts,

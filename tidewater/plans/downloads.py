@@ -77,6 +77,8 @@ def daily_download(spark: SparkSession, cursor_root: str, ledger_path: str, land
     """
     pin_utc(spark)
     cursor = download.read_cursor(spark, cursor_root)
+    if cursor.isEmpty():
+        raise ValueError(f"no download cursor in {cursor_root}; store the first hour there with seed_cursor")
     has_ledger = download.has_data_files(spark, ledger_path)
     ledger = (spark.read.schema(download.LEDGER_SCHEMA).parquet(ledger_path) if has_ledger
               else spark.createDataFrame([], download.LEDGER_SCHEMA))

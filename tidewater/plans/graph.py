@@ -5,9 +5,12 @@ the cluster's checkpoint folder every few rounds."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.components import connected_components
 from tidewater.operators.silver import activity
 from tidewater.session import checkpoint_root
 from tidewater.sources.tables import bronze_snapshot
@@ -27,26 +30,18 @@ def contribution_edges(events: DataFrame) -> DataFrame:
     return rows.select("user_id", "repo_id").distinct()
 
 
-def repo_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def repo_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Connected components of repositories linked through shared users.
 
-    Min-label propagation over the bipartite graph: a user takes the least
-    label of its repositories, a repository the least label of its users,
-    until no label changes.  Labels start as repository ids, so each
-    component ends labelled by its smallest repository id.
+    A user ties each of its repositories to the smallest of them, so a user of
+    many repositories adds as many ties and no pairs.  Each component is
+    labelled by its smallest repository id.
     """
     checkpoint_root(spark)
     edges = _cut(edges)
-    labels = _cut(edges.select("repo_id").distinct().select("repo_id", F.col("repo_id").alias("label")))
-    for _ in range(max_rounds):
-        users = (edges.join(labels, "repo_id").groupBy("user_id").agg(F.min("label").alias("ul")))
-        new = (edges.join(users, "user_id").groupBy("repo_id").agg(F.min("ul").alias("label")))
-        new = _cut(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "repo_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
+    least = edges.groupBy("user_id").agg(F.min("repo_id").alias("b"))
+    ties = edges.join(least, "user_id").select(F.col("repo_id").alias("a"), "b")
+    labels = connected_components(ties).withColumnsRenamed({"node": "repo_id", "component": "label"})
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     contributors = edges.groupBy("repo_id").agg(F.count(F.lit(1)).alias("contributors"))
     out = labels.join(sizes, "label").join(contributors, "repo_id")
@@ -55,7 +50,7 @@ def repo_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
-             max_sweeps: int = 400, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank of repository nodes on the undirected user-repository graph.
 
     Users and repositories are separate node kinds; every edge is a distinct
@@ -77,7 +72,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, rel_t
     base = (1 - damping) / n_nodes
     us = _cut(udeg.select("user_id", (F.col("udeg") / two_e).alias("s")))
     rs = _cut(rdeg.select("repo_id", (F.col("rdeg") / two_e).alias("s")))
-    for sweep in range(1, max_sweeps + 1):
+    for sweep in count(1):
         check = sweep % check_every == 0
         new_rs = (weighted.join(us, "user_id").groupBy("repo_id")
                   .agg((F.lit(base) + damping * F.sum(F.col("s") / F.col("udeg"))).alias("s")))

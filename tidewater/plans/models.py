@@ -85,21 +85,27 @@ def bot_account_detection(events: DataFrame) -> DataFrame:
                       F.when(by_name, "login").when(by_rhythm, "rhythm").alias("reason"))
 
 
-def event_volume_forecast(bronze: DataFrame, days: int = 7, weeks: int = 4) -> DataFrame:
+def event_volume_forecast(bronze: DataFrame, days: int = 7, half_life: float = 4.0) -> DataFrame:
     """Hourly events per type for the ``days`` after the last hour seen.
 
-    Seasonal profile: the mean count at the same weekday and hour over the
-    last ``weeks`` weeks, scaled by the ratio of the last week's volume to
-    the profile's mean week.
+    Seasonal profile: the mean count at the same weekday and hour over all
+    weeks of the archive, where a week counts half as much as one ``half_life``
+    weeks later, scaled by the ratio of the last week's volume to the profile's
+    mean week.
     """
     ev = typed_events(bronze)
     hourly = ev.groupBy("type", F.date_trunc("hour", "ts_created").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"))
     last = hourly.agg(F.max("hour").alias("_last"))
-    h = attach_scalar(hourly, last).where(
-        F.col("hour") > F.col("_last") - F.expr(f"INTERVAL {weeks * 7} DAYS"))
+    h = attach_scalar(hourly, last)
+    age = F.floor((F.unix_seconds("_last") - F.unix_seconds("hour")) / (7 * 86400))
+    h = h.withColumn("weight", F.pow(F.lit(0.5), age / half_life))
+    # Weeks without events count as well: the weights of all ages up to the oldest.
+    decay = 0.5 ** (1 / half_life)
+    weeks = h.agg(((1 - F.pow(F.lit(decay), F.max(age) + 1)) / (1 - decay)).alias("_weeks"))
+    h = attach_scalar(h, weeks)
     h = h.withColumn("slot", F.weekday("hour") * 24 + F.hour("hour"))
-    profile = h.groupBy("type", "slot").agg((F.sum("events") / weeks).alias("mean_events"))
+    profile = h.groupBy("type", "slot").agg((F.sum(F.col("events") * F.col("weight")) / F.first("_weeks")).alias("mean_events"))
     recent = h.where(F.col("hour") > F.col("_last") - F.expr("INTERVAL 7 DAYS")).groupBy(
         F.col("type").alias("_t")).agg(F.sum("events").alias("last_week"))
     scale = profile.groupBy(F.col("type").alias("_s")).agg(F.sum("mean_events").alias("mean_week"))

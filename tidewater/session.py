@@ -12,9 +12,14 @@ UTC = "UTC"
 
 
 def pin_utc(spark: SparkSession) -> None:
-    """Evaluate dates, hours and weeks in UTC whatever the cluster default is."""
+    """Evaluate dates, hours and weeks in UTC whatever the cluster default is.
+
+    An event with a repeated key is still one event, so repeated keys are let
+    through as well; the last value counts.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -21,7 +21,7 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     (``.name.tmp`` leftovers of interrupted downloads) are skipped by the
     file listing.
     """
-    return (spark.read.format("text")
+    return (spark.read.format("text").option("lineSep", "\n")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", ARCHIVE_GLOB)
             .load(root)
@@ -35,7 +35,7 @@ def stream_landed_lines(spark: SparkSession, root: str, max_files: int | None =
     which files were taken.  ``max_files`` bounds a micro-batch during
     backfills (gzip files cannot be split, so one file is one task).
     """
-    reader = (spark.readStream.format("text")
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", ARCHIVE_GLOB))
     if max_files:

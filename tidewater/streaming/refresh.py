@@ -21,7 +21,7 @@ from tidewater.plans import gold
 from tidewater.schemas import KINDS
 from tidewater.session import pin_utc
 from tidewater.sources.files import has_data_files
-from tidewater.sources.tables import overwrite, read_back, replace_partitions
+from tidewater.sources.tables import append, overwrite, read_back, replace_partitions, write_and_read
 from tidewater.streaming.bronze import ingest_bronze, read_bronze, run_until_done
 from tidewater.streaming.silver import read_silver, start_refine
 
@@ -50,8 +50,14 @@ def refine_all(spark: SparkSession, layout: Layout) -> None:
     """Run the ten typed-table streams side by side and wait for all."""
     queries = [start_refine(spark, kind, layout.bronze, layout.silver(kind),
                             layout.checkpoint(f"silver_{kind}")) for kind in KINDS]
+    failures = []
     for q in queries:
-        run_until_done(q)
+        try:
+            run_until_done(q)
+        except Exception as failure:  # the others finish first
+            failures.append(failure)
+    if failures:
+        raise failures[0]
 
 
 def silver_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -71,13 +77,14 @@ def rating_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def refresh_reports(spark: SparkSession, layout: Layout, since) -> None:
     """Recompute the reports from the typed tables.
 
-    ``since``: the load time of this run; days with bronze rows loaded at or
-    after it are the days whose ratings are rewritten.
+    ``since``: when the last run whose reports were finished began; days with
+    bronze rows loaded at or after it are the days whose ratings are rewritten.
+    ``None`` rewrites every day.
     """
     tables = silver_frames(spark, layout)
     rated_types = [KINDS[k].event_type for k in gold.RATING_KINDS]
     touched = (read_bronze(spark, layout.bronze)
-               .where((F.col("ingested_at") >= F.lit(since)) & F.col("type").isin(rated_types)
+               .where((F.lit(True) if since is None else F.col("ingested_at") >= F.lit(since)) & F.col("type").isin(rated_types)
                       & F.col("ts_created").isNotNull())
                .select(F.to_date("ts_created").alias("_day")).distinct())
     # Calendar days: a short list whatever the volume, so it is brought to
@@ -96,15 +103,27 @@ def refresh_reports(spark: SparkSession, layout: Layout, since) -> None:
 POPULARITY_SCHEMA = "report_date date, repo_name string, org_name string, stars_gained bigint, rank int"
 
 
+def _last_finished(spark: SparkSession, layout: Layout):
+    """The start of the last run that finished its reports, or ``None``."""
+    if not has_data_files(spark, layout.report("finished_runs")):
+        return None
+    return spark.read.schema("began timestamp").parquet(layout.report("finished_runs")).agg(F.max("began")).first()[0]
+
+
 def refresh(spark: SparkSession, landing_root: str, layout: Layout,
             max_files_per_batch: int | None = None) -> None:
     """One scheduled run of the whole refresh.  ``max_files_per_batch``
-    bounds bronze micro-batches during backfills."""
+    bounds bronze micro-batches during backfills.
+
+    A run is noted as finished after its reports are written.  What a stopped
+    run had loaded is therefore still reported by the next one.
+    """
     pin_utc(spark)
-    since = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    began = write_and_read(spark, spark.range(1).select(F.current_timestamp().alias("began")), "refresh-start")
     ingest_bronze(spark, landing_root, layout.bronze, layout.checkpoint("bronze"), max_files_per_batch)
     refine_all(spark, layout)
-    refresh_reports(spark, layout, since)
+    refresh_reports(spark, layout, _last_finished(spark, layout))
+    append(began, layout.report("finished_runs"))
 
 
 def read_report(spark: SparkSession, layout: Layout, name: str, schema) -> DataFrame:
