@@ -26,6 +26,10 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _unchanged(text: Column) -> Column:
+    return text
+
+
 def equal_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                 first_bytes: int = FIRST_BYTES, growth: int = GROWTH) -> DataFrame:
     """``(key, keep, group_size, text_sha256)``, one row for each row of ``docs``.
@@ -37,14 +41,16 @@ def equal_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    body = normalised(F.col(text))
-    todo = docs.select(F.col(key).alias("key"), body.alias("body"))
+    todo = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    # Lower-casing a whole text costs far more than the rest of a split, so the first
+    # split lower-cases only the bytes it compares and each text once as it leaves.
+    plain = normalised
     finished = []
     width = first_bytes
     while True:
         # Equal texts have equal length, which leads the order of the bytes.
         split = todo.withColumns({"length": F.octet_length("body"),
-                                  "start": F.substring(F.col("body").cast("binary"), 1, width)})
+                                  "start": F.substring(plain(F.substring("body", 1, width)).cast("binary"), 1, width)})
         groups = (split.groupBy("length", "start").agg(F.count("*").alias("group_size"), F.max("key").alias("keep"))
                   .where("group_size > 1"))
         groups = write_and_read(spark, groups, "radix-groups")
@@ -53,19 +59,20 @@ def equal_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         ended = F.col("length") <= width
         alone = split.where("not maybe").select(
             "key", F.col("key").alias("keep"), F.lit(1).cast("long").alias("group_size"),
-            F.sha2("body", 256).alias("text_sha256"), F.lit(None).cast("string").alias("body"))
+            F.sha2(plain(F.col("body")), 256).alias("text_sha256"), F.lit(None).cast("string").alias("body"))
         again = F.col("group_size").isNotNull() & ~ended
         found = (split.where("maybe").join(groups, ["length", "start"], "left")
                  .select("key", F.when(F.col("group_size").isNull(), F.col("key")).otherwise(F.col("keep")).alias("keep"),
                          F.coalesce("group_size", F.lit(1)).alias("group_size"),
-                         F.when(~again, F.sha2("body", 256)).alias("text_sha256"),
-                         F.when(again, F.col("body")).alias("body")))
+                         F.when(~again, F.sha2(plain(F.col("body")), 256)).alias("text_sha256"),
+                         F.when(again, plain(F.col("body"))).alias("body")))
         level = write_and_read(spark, alone.unionByName(found), "radix-level")
         finished.append(level.where("text_sha256 is not null").drop("body"))
         todo = level.where("text_sha256 is null").select("key", "body")
         if todo.isEmpty():
             break
         width *= growth
+        plain = _unchanged
     out = finished[0]
     for part in finished[1:]:
         out = out.unionByName(part)
