@@ -104,3 +104,24 @@ def test_merge_likelihood_scores_open_prs(bronze):
     assert got and all(states[r["pr_id"]] == "open" for r in got)
     assert all(0.0 <= r["merge_probability"] <= 1.0 for r in got)
     assert len(got) == sum(1 for s in states.values() if s == "open")
+
+
+def test_merge_likelihood_learns_from_what_came_before_the_outcome(spark):
+    """Made-up pull requests: approved in time means merged, and closed ones are approved only afterwards."""
+    def at(hour):
+        return dt.datetime(2024, 12, 16, hour)
+
+    prs, reviews = [], []
+    for i in range(40):
+        good, finished = i % 2 == 0, i < 30
+        prs.append((i, at(1), 10 * i, "opened"))
+        if finished:
+            prs.append((i, at(10), 10 * i + 1, "merged" if good else "closed"))
+        if good or finished:
+            reviews.append((i, at(5) if good else at(20), 10 * i + 2, "approved"))
+    pr = (spark.createDataFrame(prs, "pr_id bigint, event_time timestamp, id bigint, action string")
+          .withColumns({"org_name": F.lit("org1"), "source_branch": F.lit("main")}))
+    rv = spark.createDataFrame(reviews, "pr_id bigint, event_time timestamp, id bigint, review_state string")
+    got = {r["pr_id"]: r["merge_probability"] for r in models.pr_merge_likelihood(pr, rv).collect()}
+    assert sorted(got) == list(range(30, 40))
+    assert min(p for i, p in got.items() if i % 2 == 0) > 0.8 and max(p for i, p in got.items() if i % 2) < 0.2

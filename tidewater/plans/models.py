@@ -5,40 +5,47 @@ Spark ML's distributed logistic regression."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.silver import activity, silver
 from tidewater.plans.activity import attach_scalar
 from tidewater.plans.quality import typed_events
-from tidewater.plans.repos import pr_state_latest
+from tidewater.plans.repos import STATE_ACTIONS
 from tidewater.sources.tables import bronze_snapshot
 
 
-
 def pr_features(pr: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per PR: outcome label (1 merged, 0 closed unmerged, NULL still open)
-    and features known before the outcome."""
-    state = pr_state_latest(pr)
-    rev = (reviews.where(F.col("pr_id").isNotNull())
-           .groupBy(F.col("pr_id").alias("_p")).agg(
-               F.count(F.lit(1)).alias("reviews"),
-               F.count_if(F.col("review_state") == "approved").alias("approvals"),
-               F.count_if(F.col("review_state") == "changes_requested").alias("change_requests")))
-    meta = (pr.where(F.col("pr_id").isNotNull()).groupBy(F.col("pr_id").alias("_q")).agg(
+    and what was known before the outcome.
+
+    The closing or merging event and everything after it are left out, so a
+    finished PR looks as it did while it was still open.
+    """
+    both = (pr.select("pr_id", "event_time", "id", "action", "org_name", "source_branch", F.lit(False).alias("is_review"))
+            .unionByName(reviews.select("pr_id", "event_time", "id", "review_state", F.lit(True).alias("is_review")),
+                         allowMissingColumns=True)
+            .where(F.col("pr_id").isNotNull() & F.col("event_time").isNotNull()))
+    of_state = F.when(F.col("action").isin(STATE_ACTIONS), F.struct("event_time", "id", "action"))
+    rows = both.withColumn("last", F.max(of_state).over(Window.partitionBy("pr_id")))
+    is_open = F.col("last.action").isin("opened", "reopened")
+    early = (is_open | (F.col("event_time") < F.col("last.event_time"))) & ~F.coalesce("action", F.lit("")).isin("closed", "merged")
+
+    def known(condition):
+        return F.count_if(early & condition).cast("double")
+
+    out = rows.groupBy("pr_id").agg(
+        F.first("last.action").alias("last_action"),
+        known(F.col("is_review")).alias("reviews"),
+        known(F.col("review_state") == "approved").alias("approvals"),
+        known(F.col("review_state") == "changes_requested").alias("change_requests"),
         F.max(F.col("org_name").isNotNull()).cast("double").alias("in_org"),
-        F.max(F.col("action") == "reopened").cast("double").alias("was_reopened"),
-        F.max(F.length("source_branch")).alias("branch_len")))
-    out = state.join(rev, state["pr_id"] == rev["_p"], "left").join(meta, state["pr_id"] == meta["_q"], "left")
-    label = F.when(F.col("state") == "merged", 1.0).when(F.col("state") == "closed", 0.0)
-    return out.select("pr_id", "state", label.alias("label"),
-                      F.coalesce("reviews", F.lit(0)).cast("double").alias("reviews"),
-                      F.coalesce("approvals", F.lit(0)).cast("double").alias("approvals"),
-                      F.coalesce("change_requests", F.lit(0)).cast("double").alias("change_requests"),
-                      F.coalesce("in_org", F.lit(0.0)).alias("in_org"),
-                      F.coalesce("was_reopened", F.lit(0.0)).alias("was_reopened"),
-                      F.coalesce(F.col("events").cast("double"), F.lit(0.0)).alias("events"),
-                      F.coalesce(F.col("branch_len").cast("double"), F.lit(0.0)).alias("branch_len"))
+        F.least(known(F.col("action") == "reopened"), F.lit(1.0)).alias("was_reopened"),
+        known(~F.col("is_review")).alias("events"),
+        F.coalesce(F.max(F.length("source_branch")), F.lit(0)).cast("double").alias("branch_len"))
+    state = F.when(F.col("last_action").isin("opened", "reopened"), "open").otherwise(F.col("last_action"))
+    label = F.when(F.col("last_action") == "merged", 1.0).when(F.col("last_action") == "closed", 0.0)
+    return out.select("pr_id", state.alias("state"), label.alias("label"), *FEATURES)
 
 
 FEATURES = ["reviews", "approvals", "change_requests", "in_org", "was_reopened", "events", "branch_len"]
