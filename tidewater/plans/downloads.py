@@ -67,6 +67,11 @@ def run_fetch_retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return download.retry_outcomes(ledger)
 
 
+def run_download_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (ledger,) = _tables(spark, tables_dir, "fetch_ledger")
+    return download.run_report(ledger)
+
+
 def daily_download(spark: SparkSession, cursor_root: str, ledger_path: str, landing_root: str,
                    base: str, hours: int = 2) -> DataFrame:
     """One scheduled download run.

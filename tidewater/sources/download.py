@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,3 +251,26 @@ def retry_outcomes(ledger: DataFrame) -> DataFrame:
                .otherwise("after_retry"))
     return per_slot.select("slot", "file_name", "attempts", outcome.alias("outcome"),
                            "first_success_at", "runs")
+
+
+def run_report(ledger: DataFrame) -> DataFrame:
+    """Per download run, what it fetched and missed, and whether it failed.
+
+    A slot is new in the first run that tried it.  A run fails when a new slot
+    is missing; a retry that fails again is listed only.  ``next_slot`` is
+    where the run after it starts.
+    """
+    tried = ledger.groupBy("run_id", "slot").agg(
+        F.min("file_name").alias("file_name"), F.max("attempted_at").alias("_at"),
+        F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("_got"))
+    firsts = ledger.groupBy("slot").agg(F.min("run_id").alias("_first"))
+    new = F.col("run_id") == F.col("_first")
+    missed = F.collect_list(F.when(~F.col("_got"), F.struct("slot", "file_name")))
+    runs = tried.join(firsts, "slot").groupBy("run_id").agg(
+        F.count_if(new).alias("new_slots"), F.count_if(~new).alias("retried_slots"),
+        F.count_if(F.col("_got")).alias("downloaded"),
+        F.transform(F.array_sort(missed), lambda m: m["file_name"]).alias("missing_files"),
+        F.max(new & ~F.col("_got")).alias("failed"), F.max("_at").alias("finished_at"), F.max("slot").alias("_last"))
+    # One row a run: few enough to order in one task after years of daily runs.
+    so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    return runs.withColumn("next_slot", F.max("_last").over(so_far) + F.expr("INTERVAL 1 HOUR")).drop("_last")
