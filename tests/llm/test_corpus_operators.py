@@ -166,6 +166,23 @@ def test_repeated_passages(spark, docs, no_docs):
     assert chunk_dedup.repeated_passages(no_docs).collect() == []
 
 
+def passages(spark, texts):
+    """Found spans as {doc_id: [(start, end, first)]}."""
+    found = collections.defaultdict(list)
+    for r in chunk_dedup.repeated_passages(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS).coalesce(1)).collect():
+        found[r["doc_id"]].append((r["start"], r["end"], r["first"]))
+    return {i: sorted(spans) for i, spans in found.items()}
+
+
+def test_first_holder_keeps_its_passage_whole(spark):
+    passage = prose(80, 24)
+    # An earlier text has every third word pair of the passage, but no longer part of it.
+    pairs = passage.split(" ")
+    common = " 0 ".join(" ".join(pairs[i:i + 2]) for i in range(0, 24, 3))
+    found = passages(spark, [f"{common} 1", f"2{passage}3", f"4{passage}5"])
+    assert found == {1: [(1, 1 + len(passage), True)], 2: [(1, 1 + len(passage), False)]}
+
+
 def test_secret_spans(docs, no_docs):
     # Made-up credentials.
     text = 'é password = "hunter2hunter2" user: admin42 AKIAABCDEFGH12345 ' + "0f" * 16
