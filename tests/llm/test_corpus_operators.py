@@ -183,6 +183,17 @@ def test_first_holder_keeps_its_passage_whole(spark):
     assert found == {1: [(1, 1 + len(passage), True)], 2: [(1, 1 + len(passage), False)]}
 
 
+def test_short_shared_passages_are_found_to_the_last_character(spark):
+    # Digits around the passages differ, so each one ends exactly where it is cut out.
+    shared = [prose(1000 + i, 40)[:90 + i % 40] for i in range(60)]
+    texts = [f"{prose(2000 + i, 9)}0{p}1{prose(3000 + i, 9)}" for i, p in enumerate(shared)] + [f"2{p}3" for p in shared]
+    found = passages(spark, texts)
+    for i, p in enumerate(shared):
+        at = texts[i].index(f"0{p}1") + 1
+        assert found[i] == [(at, at + len(p), True)] and found[60 + i] == [(1, 1 + len(p), False)]
+    assert passages(spark, [f"0{shared[0][:89]}1", f"2{shared[0][:89]}3"]) == {}
+
+
 def test_secret_spans(docs, no_docs):
     # Made-up credentials.
     text = 'é password = "hunter2hunter2" user: admin42 AKIAABCDEFGH12345 ' + "0f" * 16
