@@ -194,6 +194,14 @@ def test_short_shared_passages_are_found_to_the_last_character(spark):
     assert passages(spark, [f"0{shared[0][:89]}1", f"2{shared[0][:89]}3"]) == {}
 
 
+def test_passages_repeated_within_one_text(spark):
+    passage = prose(81, 30)
+    n = len(passage)
+    found = passages(spark, ["0".join([passage] * 4) + "1", "word " * 1000])
+    assert found[0] == [(0, n + 1, True), (n + 1, 4 * n + 3, False)]
+    assert found[1] == [(0, 90, True), (90, 5000, False)]
+
+
 def test_secret_spans(docs, no_docs):
     # Made-up credentials.
     text = 'é password = "hunter2hunter2" user: admin42 AKIAABCDEFGH12345 ' + "0f" * 16
