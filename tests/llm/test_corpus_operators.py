@@ -202,6 +202,13 @@ def test_passages_repeated_within_one_text(spark):
     assert found[1] == [(0, 90, True), (90, 5000, False)]
 
 
+def test_shared_passages_without_blanks(spark):
+    rng = random.Random(82)
+    han = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n)) for n in (300, 150, 200, 170)]
+    found = passages(spark, [han[0] + han[1] + han[2], han[3] + han[1]])
+    assert found == {0: [(300, 450, True)], 1: [(170, 320, False)]}
+
+
 def test_secret_spans(docs, no_docs):
     # Made-up credentials.
     text = 'é password = "hunter2hunter2" user: admin42 AKIAABCDEFGH12345 ' + "0f" * 16
