@@ -5,6 +5,7 @@ All texts, credentials, URLs and chats here are made up for the tests.
 
 import collections
 import hashlib
+import itertools
 import json
 import random
 import re
@@ -174,6 +175,14 @@ def passages(spark, texts):
     return {i: sorted(spans) for i, spans in found.items()}
 
 
+def test_any_two_words_of_a_passage_may_be_replaced(spark):
+    item = prose(52, 13).split(" ")
+    texts = [(i, " ".join([prose(64, 12), *("0" if n in pair else w for n, w in enumerate(item)), prose(65, 12)]), "")
+             for i, pair in enumerate(itertools.combinations(range(13), 2))]
+    found = decontamination.contaminated(spark.createDataFrame(texts, DOCS), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["text_key"] for r in found.collect()} == {hashlib.md5(t.encode()).hexdigest() for _, t, _ in texts}
+
+
 def test_first_holder_keeps_its_passage_whole(spark):
     passage = prose(80, 24)
     # An earlier text has every third word pair of the passage, but no longer part of it.

@@ -15,8 +15,8 @@ from tidewater.llm import bloom
 from tidewater.sources.tables import read_table, write_and_read
 
 #: Positions that count in a window of nine words.  Together the masks find every
-#: 15-word passage with two words replaced, and every 20-word passage with three.
-MASKS = ((0, 1, 2, 3, 6, 7, 8), (0, 3, 4, 5, 6, 7, 8), (0, 1, 2, 3, 5, 7, 8))
+#: 13-word passage with two words replaced, and every 20-word passage with three.
+MASKS = ((0, 1, 2, 3, 6, 7, 8), (0, 3, 4, 5, 6, 7, 8), (0, 1, 2, 3, 5, 7, 8), (0, 1, 2, 4, 5, 8))
 SPAN = 9
 #: A passage counts when a stretch of this many words has at most so many replaced.
 WINDOW = 13
