@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, write_and_read
 
 #: A language is learned from so many passages of so many characters, each of another text.
 PASSAGES = 80
@@ -40,7 +40,8 @@ def language_samples(labelled: DataFrame, *, lang: str = "lang", text: str = "te
             .select(F.col(lang).alias("lang"), body.alias("body"), F.shiftrightunsigned(F.xxhash64(body), 1).alias("place")))
     # Texts are drawn by the order of their hashes: a rate taken from the counts leaves a few times
     # the passages wanted, so that no language is ever ordered whole.
-    counts = rows.groupBy("lang").agg(F.count("*").alias("texts"))
+    # The counts are stored: Spark then knows that they are few and leaves the texts where they are.
+    counts = write_and_read(labelled.sparkSession, rows.groupBy("lang").agg(F.count("*").alias("texts")), "language-counts")
     drawn = rows.join(counts, "lang").where(F.col("place") / F.lit(2.0**63) * F.col("texts") <= 8 * passages)
     start = F.pmod(F.col("place"), F.greatest(F.char_length("body") - passage, F.lit(1))).cast("int") + 1
     cut = (drawn.where(F.col("body").rlike(r"\p{L}"))
