@@ -146,7 +146,9 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
 
     ready = write_and_read(spark, ranked.select("id", "n", head(1).alias("single"), head(2).alias("double")), "shingle-ranks")
     pairs = F.size("double") * (F.size("double") - 1) / 2
-    scans = F.aggregate("single", F.lit(0).cast("double"), lambda a, s: a + s["sets"])
+    # A list entry is one row, however long the list.  Single shingles all occur elsewhere,
+    # so a set in the lists is also sent whole to a comparison; most pairs occur once.
+    scans = F.when(F.size("single") > 0, F.size("single") + F.col("n")).otherwise(0)
     boundary = _boundary(ready.select("n", pairs.alias("pairs"), scans.alias("scans")))
     double = F.transform("double", lambda s: s["shingle"])
     subsets = F.flatten(F.transform(double, lambda a, i: F.transform(
@@ -160,7 +162,7 @@ def _signatures(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _boundary(costs: DataFrame) -> int:
-    """The size up to which pairs are enumerated, so that pairs written and list entries read are fewest."""
+    """The size up to which pairs are enumerated, so that pairs, list entries and shingles sent to comparisons are fewest."""
     sizes = costs.groupBy("n").agg(F.sum("pairs").alias("pairs"), F.sum("scans").alias("scans"))
     total = (sizes.withColumn("enumerated", F.sum("pairs").over(Window.orderBy("n")))
              .withColumn("listed", F.sum("scans").over(Window.orderBy("n")))
