@@ -34,11 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates; documents without words all stay."""
-    numbered = _packed(docs, "text").withColumn("row", F.monotonically_increasing_id())
-    found = near_duplicates(numbered.select("row", "text"), key="row")
-    dropped = write_and_read(spark, found.where("row <> component").select("row"), "near-duplicate-rows")
-    return without(numbered.select("doc", "row"), "row", dropped).select("doc.*")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Documents without an id come last in a group, and of rows that repeat an id
+    one stays.  Documents without words resemble nothing and all stay.
+    """
+    # The numbers are stored: a later scan may split the files differently and would number rows anew.
+    numbered = write_and_read(spark, _packed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    found = near_duplicates(numbered.select(order.alias("place"), F.col("doc.text").alias("text")), key="place")
+    dropped = write_and_read(spark, found.where("place.row <> component.row").select("place.row"), "near-duplicate-rows")
+    return without(numbered, "row", dropped).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
