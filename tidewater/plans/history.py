@@ -17,7 +17,7 @@ def _rows(spark: SparkSession, tables_dir: str, kinds=None, extra=()) -> DataFra
 
 def login_parts(events: DataFrame) -> DataFrame:
     """Per (user_id, login): first and last time seen and events.  These are
-    mergeable, so new events are folded in by a min/max/sum upsert."""
+    mergeable by minimum, maximum and sum."""
     rows = events.where(F.col("user_id").isNotNull() & F.col("user_login").isNotNull()
                         & F.col("event_time").isNotNull())
     return rows.groupBy("user_id", "user_login").agg(
@@ -33,23 +33,32 @@ def close_login_intervals(parts: DataFrame) -> DataFrame:
                         "events", valid_to.isNull().alias("is_current"))
 
 
-def merge_logins(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.select("user_id", "user_login", "first_seen", "last_seen", "events").unionByName(new)
-    return both.groupBy("user_id", "user_login").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-        F.sum("events").alias("events"))
+def merge_logins(parts: DataFrame) -> DataFrame:
+    """One row per (user_id, login) from several."""
+    return _merge_seen(parts, "user_id", "user_login")
 
 
-def actor_login_history(events: DataFrame) -> DataFrame:
-    return close_login_intervals(login_parts(events))
+def _merge_seen(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+                                    F.sum("events").alias("events"))
 
 
-def repo_name_history(events: DataFrame) -> DataFrame:
+def repo_name_parts(events: DataFrame) -> DataFrame:
+    """Per (repo_id, name, organisation): first and last time seen and events, mergeable as for logins."""
     rows = events.where(F.col("repo_id").isNotNull() & F.col("repo_name").isNotNull()
                         & F.col("event_time").isNotNull())
-    parts = rows.groupBy("repo_id", "repo_name", "org_name").agg(
+    return rows.groupBy("repo_id", "repo_name", "org_name").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("events"))
+
+
+def merge_repo_names(parts: DataFrame) -> DataFrame:
+    """One row per (repo_id, name, organisation) from several; a missing organisation is a value."""
+    return _merge_seen(parts, "repo_id", "repo_name", "org_name")
+
+
+def close_name_intervals(parts: DataFrame) -> DataFrame:
+    """Each name is valid until the repository's next one first appears."""
     w = Window.partitionBy("repo_id").orderBy("first_seen", "repo_name",
                                               F.col("org_name").asc_nulls_first())
     return parts.select("repo_id", "repo_name", "org_name", "first_seen", "last_seen",
@@ -67,13 +76,5 @@ def pr_org_conflicts(events: DataFrame) -> DataFrame:
     return per.where(values >= 2).select("pr_id", "org_names", "has_null_org", "events")
 
 
-def run_actor_login_history(spark, tables_dir):
-    return actor_login_history(_rows(spark, tables_dir))
-
-
-def run_repo_name_history(spark, tables_dir):
-    return repo_name_history(_rows(spark, tables_dir))
-
-
 def run_pr_org_conflicts(spark, tables_dir):
     return pr_org_conflicts(_rows(spark, tables_dir, ["pr", "pr_review"], ["pr_id"]))

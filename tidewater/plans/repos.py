@@ -68,10 +68,9 @@ def pr_state_parts(pr: DataFrame) -> DataFrame:
     )
 
 
-def merge_pr_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert: fold the partial state of new events into the stored state."""
-    both = old.unionByName(new)
-    return both.groupBy("pr_id").agg(F.max("last_state").alias("last_state"),
+def merge_pr_state(parts: DataFrame) -> DataFrame:
+    """One partial state per PR from several."""
+    return parts.groupBy("pr_id").agg(F.max("last_state").alias("last_state"),
                                      F.max("latest").alias("latest"),
                                      F.min("opened_time").alias("opened_time"),
                                      F.min("merged_time").alias("merged_time"),
@@ -117,26 +116,30 @@ def review_state_weekly(reviews: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("reviews") / total)
 
 
-def issue_state_parts(issues: DataFrame) -> DataFrame:
-    rows = issues.where(F.col("issue_id").isNotNull() & F.col("event_time").isNotNull())
-    is_state = F.col("action").isin("opened", "reopened", "closed")
+def issue_state_parts(events: DataFrame) -> DataFrame:
+    """Per issue, mergeable partial state from issue and comment events (told apart by ``kind``)."""
+    rows = events.where(F.col("issue_id").isNotNull() & F.col("event_time").isNotNull())
+    own = F.col("kind") == "issues"
+    is_state = own & F.col("action").isin("opened", "reopened", "closed")
     return rows.groupBy("issue_id").agg(
         F.max(F.when(is_state, F.struct("event_time", "id", "action"))).alias("last_state"),
-        F.max(F.struct("event_time", "id", "title", "repo_id")).alias("latest"),
-        F.min(F.when(F.col("action") == "opened", F.col("event_time"))).alias("opened_time"))
+        F.max(F.when(own, F.struct("event_time", "id", "repo_id", "title"))).alias("latest"),
+        F.min(F.when(own & (F.col("action") == "opened"), F.col("event_time"))).alias("opened_time"),
+        F.count_if((F.col("kind") == "issue_comment") & (F.col("action") == "created")).alias("comments"))
 
 
-def issue_state_latest(issues: DataFrame, comments: DataFrame) -> DataFrame:
-    parts = issue_state_parts(issues)
-    counted = (comments.where(F.col("issue_id").isNotNull() & F.col("event_time").isNotNull()
-                              & (F.col("action") == "created"))
-               .groupBy(F.col("issue_id").alias("_i")).agg(F.count(F.lit(1)).alias("comments")))
+def merge_issue_state(parts: DataFrame) -> DataFrame:
+    """One partial state per issue from several."""
+    return parts.groupBy("issue_id").agg(F.max("last_state").alias("last_state"), F.max("latest").alias("latest"),
+                                         F.min("opened_time").alias("opened_time"), F.sum("comments").alias("comments"))
+
+
+def issue_state_view(parts: DataFrame) -> DataFrame:
+    """Issues that had an event of their own; comments alone don't make an issue known."""
     last = F.col("last_state.action")
     state = F.when(last.isin("opened", "reopened"), "open").when(last.isNotNull(), "closed")
-    out = parts.join(counted, parts["issue_id"] == counted["_i"], "left")
-    return out.select("issue_id", F.col("latest.repo_id").alias("repo_id"),
-                      F.col("latest.title").alias("title"), state.alias("state"), "opened_time",
-                      F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"))
+    return parts.where(F.col("latest").isNotNull()).select(
+        "issue_id", F.col("latest.repo_id").alias("repo_id"), F.col("latest.title").alias("title"), state.alias("state"), "opened_time", "comments")
 
 
 def issue_resolution_weekly(issues: DataFrame) -> DataFrame:
@@ -230,14 +233,6 @@ def run_first_time_pr_authors(spark, tables_dir):
     return first_time_pr_authors(*_silver(spark, tables_dir, "pr"))
 
 
-def run_pr_state_latest(spark, tables_dir):
-    """Fold all events into an empty stored state (the first upsert)."""
-    (pr,) = _silver(spark, tables_dir, "pr")
-    parts = pr_state_parts(pr)
-    empty = parts.where(F.lit(False))
-    return pr_state_view(merge_pr_state(empty, parts))
-
-
 def run_pr_outcome_by_org(spark, tables_dir):
     return pr_outcome_by_org(*_silver(spark, tables_dir, "pr"))
 
@@ -252,11 +247,6 @@ def _two_kinds(spark, tables_dir, kinds, extra):
     return [rows.where(F.col("kind") == k) for k in kinds]
 
 
-def run_issue_state_latest(spark, tables_dir):
-    return issue_state_latest(*_two_kinds(spark, tables_dir, ["issues", "issue_comment"],
-                                          ["action", "issue_id", "title"]))
-
-
 def run_issue_resolution_weekly(spark, tables_dir):
     return issue_resolution_weekly(*_silver(spark, tables_dir, "issues"))
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, KINDS
+from tidewater.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from tidewater.sources.files import has_data_files
-from tidewater.streaming.refresh import POPULARITY_SCHEMA, Layout
+from tidewater.sources.versions import current_rows_sql
+from tidewater.streaming.refresh import POPULARITY_SCHEMA, WHOLE_REPORTS, Layout, name_typed_tables
 
 REPORTS = {
     "daily_user_rating": "user_id bigint, user_login string, pr_count bigint, review_count bigint, issue_count bigint, "
@@ -28,19 +29,19 @@ REPORTS = {
 def publish_tables(spark: SparkSession, layout: Layout) -> list[str]:
     """Name all tables of ``layout`` in the current database; returns the names.
 
-    A table that no load has filled yet gets an empty view.  Publish again once
-    it has rows; for all others that changes nothing.
+    Typed tables that no load has filled yet are created.  Bronze and the
+    reports exist from the first refresh on; before it their names are empty
+    until they are published again.
     """
     tables = {"bronze": (layout.bronze, StructType([BRONZE_SCHEMA[c] for c in BRONZE_COLUMNS]))}
-    tables |= {f"silver_{kind}": (layout.silver(kind), spec.schema) for kind, spec in KINDS.items()}
     tables |= {name: (layout.report(name), StructType.fromDDL(ddl)) for name, ddl in REPORTS.items()}
     for name, (path, schema) in tables.items():
         filled = has_data_files(spark, path)
         columns = ", ".join(f"CAST({f'`{f.name}`' if filled else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
                             for f in schema)
-        source = f"FROM parquet.`{path}`" if filled else "WHERE false"
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} {source}")
-    return list(tables)
+        source = current_rows_sql(path) if name in WHOLE_REPORTS else f"FROM parquet.`{path}`"
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} {source if filled else 'WHERE false'}")
+    return [*tables, *name_typed_tables(spark, layout)]
 
 
 def published(spark: SparkSession, names: list[str]) -> DataFrame:

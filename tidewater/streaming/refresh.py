@@ -2,7 +2,8 @@
 
 Layers run in order and each waits for the one before.  Bronze and the
 typed tables are incremental (checkpointed streams); the PR-cycle and
-popularity reports are recomputed from the typed tables and replaced whole;
+popularity reports are recomputed from the typed tables and replaced whole,
+the old report staying readable until the new one is complete;
 the daily rating rewrites only the days that received events in this run.
 Running again with no new files changes nothing; splitting the files over
 several runs in hour order gives the same tables as one run.
@@ -11,6 +12,7 @@ several runs in hour order gives the same tables as one run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,13 @@ from tidewater.plans import gold
 from tidewater.schemas import KINDS
 from tidewater.session import pin_utc
 from tidewater.sources.files import has_data_files
-from tidewater.sources.tables import append, overwrite, read_back, replace_partitions, write_and_read
+from tidewater.sources.tables import append, read_back, replace_partitions, write_and_read
+from tidewater.sources.versions import read_version, write_version
 from tidewater.streaming.bronze import ingest_bronze, read_bronze, run_until_done
-from tidewater.streaming.silver import read_silver, start_refine
+from tidewater.streaming.silver import create_typed, read_silver, start_refine
+
+#: Reports of which every run writes a new version.
+WHOLE_REPORTS = ("pr_cycle_weekly", "repo_popularity")
 
 
 @dataclass(frozen=True)
@@ -96,8 +102,8 @@ def refresh_reports(spark: SparkSession, layout: Layout, since) -> None:
         replace_partitions(ratings, layout.report("daily_user_rating"), ["day"])
 
     weekly = gold.pr_cycle_weekly(gold.pr_milestones(tables["pr"], tables["pr_review"]))
-    overwrite(weekly, layout.report("pr_cycle_weekly"))
-    overwrite(gold.repo_popularity(tables["watch"]), layout.report("repo_popularity"))
+    write_version(weekly, layout.report("pr_cycle_weekly"))
+    write_version(gold.repo_popularity(tables["watch"]), layout.report("repo_popularity"))
 
 
 POPULARITY_SCHEMA = "report_date date, repo_name string, org_name string, stars_gained bigint, rank int"
@@ -129,26 +135,48 @@ def refresh(spark: SparkSession, landing_root: str, layout: Layout,
 def read_report(spark: SparkSession, layout: Layout, name: str, schema) -> DataFrame:
     st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     path = layout.report(name)
+    if name in WHOLE_REPORTS:
+        return read_version(spark, path, st)
     if not has_data_files(spark, path):
         return spark.createDataFrame([], st)
     return read_back(spark, path, st)
 
 
+def create_typed_tables(spark: SparkSession, layout: Layout) -> list[str]:
+    """Create the typed tables that don't exist yet, without rows; returns their kinds.
+
+    Tables that exist stay as they are, and later loads add to the new ones.
+    """
+    return [kind for kind in KINDS if create_typed(spark, kind, layout.silver(kind))]
+
+
+def typed_table_report(spark: SparkSession, layout: Layout, created: list[str]) -> DataFrame:
+    """Each typed table's columns, types and rows as a reader sees them, and whether it is one of ``created``."""
+    def seen(kind: str) -> DataFrame:
+        table = read_silver(spark, kind, layout.silver(kind))
+        names, types = (F.array(*map(F.lit, part)) for part in zip(*table.dtypes))
+        return table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(f"silver_{kind}").alias("table_name"), F.lit(kind in created).alias("created"),
+            names.alias("column_names"), types.alias("column_types"), "row_count")
+    return reduce(DataFrame.unionByName, map(seen, KINDS))
+
+
+def name_typed_tables(spark: SparkSession, layout: Layout, database: str | None = None) -> list[str]:
+    """Views ``silver_<kind>`` over the typed tables, which are created where absent; returns the names.
+
+    Spark lists a table's folder for every query, so the names show what later
+    loads add.
+    """
+    create_typed_tables(spark, layout)
+    names = {kind: f"{database}.silver_{kind}" if database else f"silver_{kind}" for kind in KINDS}
+    for kind, name in names.items():
+        columns = ", ".join(f"`{c}`" for c in KINDS[kind].columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{layout.silver(kind)}`")
+    return list(names.values())
+
+
 def register_tables(spark: SparkSession, layout: Layout, database: str = "activity") -> list[str]:
-    """Create the catalog entries of the ten typed tables if they do not
-    exist, over their folders in ``layout``, and pick up partitions the
-    streams have added since; running it again changes nothing else.
-    Seven tables are partitioned by ``action``.  Returns the qualified
-    table names."""
+    """Name the ten typed tables in a database of their own, which is created if
+    absent; running it again changes nothing.  Returns the qualified names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    names = []
-    for kind, spec in KINDS.items():
-        name = f"`{database}`.`silver_{kind}`"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        part = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} "
-                  f"LOCATION '{layout.silver(kind)}'")
-        if spec.partition_by and has_data_files(spark, layout.silver(kind)):
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        names.append(f"{database}.silver_{kind}")
-    return names
+    return name_typed_tables(spark, layout, database)
