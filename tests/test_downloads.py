@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from tidewater.session import fresh_folder
 from tidewater.sources import download
 
@@ -92,3 +94,39 @@ def test_daily_download_retries_a_missing_hour(spark):
         "2024-01-02-4.json.gz", "2024-01-02-5.json.gz"]
     assert sorted(os.listdir(os.path.join(landing, "2024-01-02"))) == [
         "2024-01-02-2.json.gz", "2024-01-02-3.json.gz"]
+
+
+def test_a_run_with_new_gaps_fails_and_names_them(spark, tmp_path):
+    from tidewater.plans.downloads import daily_download
+    mirror = tmp_path / "mirror"
+    mirror.mkdir()
+    (mirror / "2024-01-02-2.json.gz").write_bytes(b"x" * 3_000_000)
+    places = [str(tmp_path / name) for name in ("cursor", "ledger", "landing")]
+    download.seed_cursor(spark, places[0], "2024-01-02", 2)
+
+    def run(hours):
+        return daily_download(spark, *places, f"file://{mirror}", hours, fail_on_missing=True)
+
+    with pytest.raises(download.MissingHours, match="2024-01-02-3.json.gz") as failure:
+        run(2)
+    assert failure.value.files == ["2024-01-02-3.json.gz"]
+    assert (tmp_path / "landing/2024-01-02/2024-01-02-2.json.gz").stat().st_size == 3_000_000
+    # The hour is tried again; as an old gap it doesn't fail the run, but the new one does.
+    with pytest.raises(download.MissingHours) as failure:
+        run(1)
+    assert failure.value.files == ["2024-01-02-4.json.gz"]
+    (mirror / "2024-01-02-5.json.gz").write_bytes(b"y")
+    assert {r["file_name"]: r["status"] for r in run(1).collect()} == {
+        "2024-01-02-3.json.gz": 404, "2024-01-02-4.json.gz": 404, "2024-01-02-5.json.gz": 200}
+
+
+def test_landing_folder_is_a_uri(spark, tmp_path):
+    (tmp_path / "2025-01-01-0.json.gz").write_bytes(b"payload")
+    todo = spark.createDataFrame([(dt.datetime(2025, 1, 1), "2025-01-01-0.json.gz", f"file://{tmp_path}/2025-01-01-0.json.gz")],
+                                 "slot timestamp, file_name string, url string")
+    for root in (f"file://{tmp_path}/one", f"file:{tmp_path}/two", f"{tmp_path}/three"):
+        (row,) = download.fetch(spark, todo, root, run_id=1).collect()
+        assert (row["status"], row["bytes"], row["error"]) == (200, 7, None)
+    assert sorted(p.name for p in tmp_path.rglob("2025-01-01-0.json.gz")) == ["2025-01-01-0.json.gz"] * 4
+    (row,) = download.fetch(spark, todo, f"file://{tmp_path}/2025-01-01-0.json.gz/no-folder", run_id=1).collect()
+    assert row["status"] is None and row["bytes"] is None and row["error"]

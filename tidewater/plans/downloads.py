@@ -73,12 +73,15 @@ def run_download_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_download(spark: SparkSession, cursor_root: str, ledger_path: str, landing_root: str,
-                   base: str, hours: int = 2) -> DataFrame:
+                   base: str, hours: int = 2, fail_on_missing: bool = False) -> DataFrame:
     """One scheduled download run.
 
     Fetches the next ``hours`` slots from the cursor plus every earlier slot
     that is still a gap, appends one ledger row per attempt, advances the
-    cursor past the new slots and returns this run's ledger rows.
+    cursor past the new slots and returns this run's ledger rows.  With
+    ``fail_on_missing`` a run that did not get one of its new hours ends in
+    ``MissingHours``, which names them.  By then all is recorded, so the next
+    run goes on from there and tries those hours again.
     """
     pin_utc(spark)
     cursor = download.read_cursor(spark, cursor_root)
@@ -105,4 +108,6 @@ def daily_download(spark: SparkSession, cursor_root: str, ledger_path: str, land
                          F.lit(None).cast("int").alias("status"), F.lit(None).cast("bigint").alias("bytes"),
                          F.lit(None).cast("string").alias("error"),
                          F.lit(None).cast("timestamp").alias("attempted_at"))), cursor), cursor_root)
+    if fail_on_missing:
+        download.require_hours(all_rows, run_id)
     return this_run.select(*download.LEDGER_SCHEMA.fieldNames())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.time import file_name_of
-from tidewater.sources.files import has_data_files
+from tidewater.sources.files import has_data_files, qualified
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -100,37 +100,37 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def _fetcher(landing_root: str, timeout: float):
     def fetch(batches):
-        import os
+        import shutil
         import urllib.error
         import urllib.request
         from datetime import datetime, timezone
 
         import pandas as pd
+        from pyarrow.fs import FileSystem
+
+        store, root = FileSystem.from_uri(landing_root)
         for pdf in batches:
             out = []
             for slot, name, url in zip(pdf["slot"], pdf["file_name"], pdf["url"]):
                 status, size, error = None, None, None
-                day = pd.Timestamp(slot).strftime("%Y-%m-%d")
-                folder = os.path.join(landing_root, day)
-                final = os.path.join(folder, name)
-                tmp = os.path.join(folder, f".{name}.tmp")
+                folder = f"{root}/{pd.Timestamp(slot).strftime('%Y-%m-%d')}"
+                hidden = f"{folder}/.{name}.tmp"
                 try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        status = getattr(resp, "status", None) or 200
-                        body = resp.read()
-                    if status == 200:
-                        os.makedirs(folder, exist_ok=True)
-                        with open(tmp, "wb") as fh:
-                            fh.write(body)
-                        os.replace(tmp, final)
-                        size = len(body)
+                    with urllib.request.urlopen(url, timeout=timeout) as response:
+                        status = getattr(response, "status", None) or 200
+                        if status == 200:
+                            store.create_dir(folder, recursive=True)
+                            with store.open_output_stream(hidden) as file:
+                                shutil.copyfileobj(response, file, 1 << 20)
+                                size = file.tell()
+                            store.move(hidden, f"{folder}/{name}")
                 except urllib.error.HTTPError as exc:
                     status, error = exc.code, f"HTTP {exc.code}"
                 except urllib.error.URLError as exc:
                     status, error = (404, "not found") if isinstance(exc.reason, FileNotFoundError) \
                         else (None, str(exc.reason))
-                except Exception as exc:  # time-outs, resets
-                    error = f"{type(exc).__name__}: {exc}"
+                except Exception as exc:  # time-outs, resets, a store that can't be written
+                    status, size, error = None, None, f"{type(exc).__name__}: {exc}"
                 out.append((slot, name, status, size, error,
                             datetime.now(timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(out, columns=["slot", "file_name", "status", "bytes", "error",
@@ -142,18 +142,40 @@ def fetch(spark: SparkSession, todo: DataFrame, landing_root: str, run_id: int,
           parallelism: int = 16, timeout: float = 60.0) -> DataFrame:
     """Fetch ``todo`` (slot, file_name, url) in parallel; one ledger row each.
 
-    Fetching has side effects and Spark may retry a task, so each file is
-    written under a hidden name and renamed, making a rerun harmless; the
-    ledger rows are written once by the caller from this result.
+    ``landing_root`` is a folder of any store that executors reach (``file:``,
+    ``hdfs:``, ``s3:``, ``gs:`` and others; a path without a scheme belongs to
+    the cluster's default store).  Fetching has side effects and Spark may retry
+    a task, so each file is written under a hidden name and renamed, making a
+    rerun harmless; the ledger rows are written once by the caller from this
+    result.
     """
-    root = landing_root.replace("file:", "")
     rows = (todo.repartition(parallelism)
-            .mapInPandas(_fetcher(root, timeout),
+            .mapInPandas(_fetcher(qualified(spark, landing_root), timeout),
                          "slot timestamp, file_name string, status int, bytes bigint, "
                          "error string, attempted_at timestamp"))
     return rows.select(F.lit(run_id).cast("bigint").alias("run_id"), *rows.columns)
 
 
+class MissingHours(RuntimeError):
+    """Hourly files that a download run should have fetched and did not."""
+
+    def __init__(self, files: list[str]):
+        super().__init__(f"{len(files)} hourly files are missing: {', '.join(files)}")
+        self.files = files
+
+
+def require_hours(ledger: DataFrame, run_id: int) -> None:
+    """Raise ``MissingHours`` if ``run_id`` was the first to try an hour and did not get it.
+
+    A retry that fails again is no news and passes.
+    """
+    run = run_report(ledger).where(F.col("run_id") == run_id).first()
+    if run is not None and run["failed"]:
+        known = {r["file_name"] for r in ledger.where(F.col("run_id") < run_id).select("file_name").distinct()
+                 .join(ledger.where(F.col("run_id") == run_id).select("file_name"), "file_name", "left_semi").collect()}
+        raise MissingHours([name for name in run["missing_files"] if name not in known])
+
+
 def gaps(ledger: DataFrame) -> DataFrame:
     """Slots attempted but never fetched with status 200, with a summary."""
     attempts = ledger.dropDuplicates()
