@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.json_fields import json_field
 from tidewater.functions.time import file_hour
 from tidewater.schemas import ENVELOPE, EventKind, KINDS
-from tidewater.session import checkpoint_root
+from tidewater.session import fresh_folder
 
 
 #: Order key of a copy: file hour first (unknown hours last), then raw text.
@@ -95,7 +95,7 @@ def first_copies(rows: DataFrame, keys: list[str], columns: list[str],
     long-running stream does after each bounded batch) the rows are written
     there once instead.
     """
-    checkpoint_root(rows.sparkSession)
+    stage = stage or fresh_folder(rows.sparkSession, "first-copies")
     rest = [c for c in columns if c not in keys]
     order = F.struct(F.col("_hour").alias("h"), _digest().alias("d"))
     hour_desc = F.struct((-F.unix_micros(F.col("_hour"))).alias("h"), _digest().alias("d"))
