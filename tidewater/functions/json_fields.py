@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 _END = "~end~"
 
 
+#: Where the line itself stands in what it was parsed as.
+LINE = "$[0]"
+
+
 def parse_line(text: Column) -> Column:
-    """Parse one line into a variant; NULL when the text is not exactly one JSON value.
+    """One line parsed as the first item of a list, whose fields are read by paths below ``LINE``.
 
-    The parser stops after the first value it finds.  Parsed as the first item
-    of a list, the line must be followed by the closing item and nothing else,
-    so trailing text or a second value makes it invalid.
+    The parser stops after the first value it finds.  Inside a list the line
+    must be followed by the closing item and nothing else, so trailing text or
+    a second value shows: ``one_value`` is then false.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    # The one-item array lets the parsed list be used three times and parsed once.
-    return F.get(F.transform(F.array(listed), lambda v: F.when(
-        (F.try_variant_get(v, F.lit("$[1]"), "string") == _END) & F.try_variant_get(v, F.lit("$[2]"), "variant").isNull(),
-        F.try_variant_get(v, F.lit("$[0]"), "variant"))), F.lit(0))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def one_value(parsed: Column) -> Column:
+    """Whether a parsed line was exactly one JSON value."""
+    closed = F.try_variant_get(parsed, F.lit("$[1]"), "string") == _END
+    return F.coalesce(closed & F.try_variant_get(parsed, F.lit("$[2]"), "variant").isNull(), F.lit(False))
 
 
 def _lit_path(path: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_fields import (
-    json_instant, json_integer, json_value, parse_line,
+    LINE, json_instant, json_integer, json_value, one_value, parse_line,
 )
 from tidewater.schemas import BRONZE_COLUMNS, KIND_OF_TYPE
 
@@ -30,7 +30,7 @@ def kind_of(event_type: Column) -> Column:
 
 
 def parse_once(lines: DataFrame, text: str = "value", source: str = "source_file") -> DataFrame:
-    """``source_file``, ``line`` and ``_v`` (the parsed line), each line parsed once.
+    """``source_file``, ``line`` and ``_v`` (the parsed line, NULL if it isn't one JSON value), each line parsed once.
 
     The parsed value is produced by a one-element ``explode``: a generated
     column cannot be inlined into later filters, so a filter on the event
@@ -39,7 +39,8 @@ def parse_once(lines: DataFrame, text: str = "value", source: str = "source_file
     """
     row = F.struct(F.col(source).alias("source_file"), F.col(text).alias("line"),
                    parse_line(F.col(text)).alias("_v"))
-    return lines.select(F.explode(F.array(row)).alias("_row")).select("_row.*")
+    rows = lines.select(F.explode(F.array(row)).alias("_row")).select("_row.*")
+    return rows.withColumn("_v", F.when(one_value(F.col("_v")), F.col("_v")))
 
 
 def parse_lines(lines: DataFrame, text: str = "value", source: str = "source_file",
@@ -53,13 +54,13 @@ def parse_lines(lines: DataFrame, text: str = "value", source: str = "source_fil
     parsed = parse_once(lines, text, source)
     v = F.col("_v")
     out = parsed.select(
-        json_integer(v, "$.id").alias("id"),
-        json_text(v, "$.type").alias("type"),
-        json_value(v, "$.actor").alias("actor"),
-        json_value(v, "$.repo").alias("repo"),
-        json_value(v, "$.payload").alias("payload"),
-        json_value(v, "$.org").alias("org"),
-        json_instant(v, "$.created_at").alias("ts_created"),
+        json_integer(v, f"{LINE}.id").alias("id"),
+        json_text(v, f"{LINE}.type").alias("type"),
+        json_value(v, f"{LINE}.actor").alias("actor"),
+        json_value(v, f"{LINE}.repo").alias("repo"),
+        json_value(v, f"{LINE}.payload").alias("payload"),
+        json_value(v, f"{LINE}.org").alias("org"),
+        json_instant(v, f"{LINE}.created_at").alias("ts_created"),
         (ingested_at if ingested_at is not None else F.current_timestamp()).alias("ingested_at"),
         "source_file",
         "line",
@@ -75,9 +76,9 @@ def bronze_view(bronze: DataFrame) -> DataFrame:
 
 def line_status(text: Column) -> Column:
     """Classify a raw line: ``object``, ``empty``, ``not_object`` or ``not_json``."""
-    v = parse_line(text)
-    is_object = v.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
+    is_json = one_value(parse_line(text))
+    is_object = is_json & text.rlike(r"^[ \t\r\n]*\{")
     return (F.when(text == "", "empty")
             .when(is_object, "object")
-            .when(v.isNotNull(), "not_object")
+            .when(is_json, "not_object")
             .otherwise("not_json"))

@@ -17,7 +17,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_fields import json_field
+from tidewater.functions.json_fields import LINE, json_field
 from tidewater.functions.time import file_hour
 from tidewater.schemas import ENVELOPE, EventKind, KINDS
 from tidewater.session import fresh_folder
@@ -53,7 +53,7 @@ def nested_field(bronze: DataFrame, source: str, path: str, sql_type: str):
     read from it directly, which skips building the nested variant.
     """
     if "_v" in bronze.columns:
-        return json_field(F.col("_v"), f"$.{source}{path[1:]}", sql_type)
+        return json_field(F.col("_v"), f"{LINE}.{source}{path[1:]}", sql_type)
     return json_field(F.col(source), path, sql_type)
 
 
