@@ -52,7 +52,7 @@ def run(spark, folder, runs, tables, fold_every):
     return seen
 
 
-TABLES = {"pr": state.PR_STATE, "issue": state.ISSUE_STATE, "logins": state.LOGIN_HISTORY, "names": state.REPO_NAMES}
+TABLES = {"pr": state.PR_STATE, "issue": state.ISSUE_STATE, "logins": state.LOGIN_HISTORY, "names": state.REPO_NAMES, "sessions": state.SESSIONS}
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,19 @@ def test_states_by_hand(split):
         ("org1/new", "org1", at(9), at(11)), ("org1/repo5", "org1", at(2), at(9)), ("org1/repo5", None, at(2), at(2)), ("org2/new", "org2", at(11), None)]
 
 
+def test_a_late_event_joins_two_sessions(spark, tmp_path):
+    def push(id_, minute, repo):
+        return event(id_, "PushEvent", f"2024-12-16T10:{minute:02}:00Z", repo=(repo, "r"))
+
+    runs = [[push(1, 0, 5), push(2, 40, 5)], [push(3, 20, 6), event(4, "WatchEvent", "2024-12-16T11:10:00Z")]]
+    first, second = run(spark, tmp_path, runs, {"sessions": state.SESSIONS}, fold_every=1)
+    start = at(10)
+    minutes = dt.timedelta(minutes=1)
+    assert first["sessions"] == [(1, start, start + 30 * minutes, 1, 1), (1, start + 40 * minutes, start + 70 * minutes, 1, 1)]
+    # An event exactly 30 minutes after the last one starts a session of its own.
+    assert second["sessions"] == [(1, start, start + 70 * minutes, 3, 2), (1, start + 70 * minutes, start + 100 * minutes, 1, 1)]
+
+
 def test_one_run_equals_several(spark, tmp_path, split):
     assert run(spark, tmp_path, [[line for lines in RUNS for line in lines]], TABLES, fold_every=32)[-1] == split[-1]
 

@@ -72,7 +72,7 @@ def test_refresh_split_equals_single_run(spark):
 
 def test_session_gap_of_exactly_thirty_minutes_splits(spark):
     import datetime as dt
-    from tidewater.streaming.analytics import sessions
+    from tidewater.operators.sessions import sessions
     t = dt.datetime(2024, 12, 20, 10, 0, 0)
     rows = [(1, t, 5), (1, t + dt.timedelta(minutes=29, seconds=59), 6),
             (1, t + dt.timedelta(minutes=59, seconds=59), 5), (2, t, None)]

@@ -177,36 +177,6 @@ def read_live_stars(spark: SparkSession, out_path: str) -> DataFrame:
     return read_latest(spark, out_path, ["report_date", "repo_name", "org_name"], LIVE_STARS_SCHEMA)
 
 
-# -- sessions -----------------------------------------------------------------
-
-# Spark joins an event to a session when it lands at or before the session's
-# end (last event + gap); a gap of exactly 30 minutes must split, so the
-# window gap is one microsecond shorter and the microsecond is added back.
-SESSION_GAP = "29 minutes 59.999999 seconds"
-
-
-def sessions(rows: DataFrame) -> DataFrame:
-    """Per user, runs of events less than 30 minutes apart."""
-    rows = rows.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    per = rows.groupBy("user_id", F.session_window("event_time", SESSION_GAP).alias("s")).agg(
-        F.count(F.lit(1)).alias("events"), F.collect_set("repo_id").alias("_repos"))
-    return per.select("user_id", F.col("s.start").alias("session_start"),
-                      (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"), "events",
-                      F.size("_repos").cast("bigint").alias("repos"))
-
-
-def user_sessions(spark: SparkSession, silver_paths: dict[str, str], out_path: str,
-                  checkpoint: str) -> None:
-    pin_utc(spark)
-    use_rocksdb(spark)
-    parts = [stream_silver(spark, kind, path).select("user_id", "event_time", "repo_id")
-             for kind, path in silver_paths.items()]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    _complete_to_table(sessions(rows), out_path, checkpoint)
-
-
 # -- PR milestones ------------------------------------------------------------
 
 def _milestone_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:

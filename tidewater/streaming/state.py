@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.sessions import merge_sessions, session_parts, session_view
 from tidewater.plans import history, repos
 from tidewater.schemas import ENVELOPE_COLUMNS, KINDS
 from tidewater.session import pin_utc
@@ -44,6 +45,7 @@ ISSUE_STATE = StateTable(("issues", "issue_comment"), ("action", "issue_id", "ti
                          repos.issue_state_parts, repos.merge_issue_state, repos.issue_state_view)
 LOGIN_HISTORY = StateTable(tuple(KINDS), (), history.login_parts, history.merge_logins, history.close_login_intervals)
 REPO_NAMES = StateTable(tuple(KINDS), (), history.repo_name_parts, history.merge_repo_names, history.close_name_intervals)
+SESSIONS = StateTable(tuple(KINDS), (), session_parts, merge_sessions, session_view)
 
 
 def _events(table: StateTable, read: Callable[[str], DataFrame]) -> DataFrame:
