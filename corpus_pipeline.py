@@ -36,15 +36,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Documents without an id come last in a group, and of rows that repeat an id
-    one stays.  Documents without words resemble nothing and all stay.
+    Documents without an id come last in a group, and of rows that agree in id
+    and text one stays.  Documents without words resemble nothing and all stay.
     """
-    # The numbers are stored: a later scan may split the files differently and would number rows anew.
-    numbered = write_and_read(spark, _packed(docs).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
-    found = near_duplicates(numbered.select(order.alias("place"), F.col("doc.text").alias("text")), key="place")
-    dropped = write_and_read(spark, found.where("place.row <> component.row").select("place.row"), "near-duplicate-rows")
-    return without(numbered, "row", dropped).select("doc.*")
+    # Rows are told apart by what they hold: their place in the files may change before the last scan.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(docs.select(place.alias("place"), "text"), key="place")
+    found = write_and_read(spark, found.where("n_shingles > 0").groupBy("place").agg(
+        F.first("component").alias("component"), F.count("*").alias("rows")).where("rows > 1 OR place <> component"), "near-duplicate-rows")
+    kept = without(_packed(docs, place.alias("place")), "place", found.where("place <> component").select("place"))
+    repeated = found.where("place = component").select("place")
+    if not repeated.isEmpty():
+        kept = without(kept, "place", repeated).unionByName(kept.join(repeated, "place", "left_semi").dropDuplicates(["place"]))
+    return kept.select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
