@@ -23,7 +23,7 @@ def test_one_near_duplicate_stays_however_files_are_split(spark, tmp_path):
         return " ".join(f"w{i * 131 + j * j % 97}x{j % 7}" for j in range(80))
 
     rows = [(k * 1000 + i, text(i) + (" changed" if k == 2 else ""), "kept") for i in range(300) for k in range(4)]
-    rows += [(None, text(0), "kept"), (5, text(5), "kept"), (9001, None, "kept"), (9002, "", "kept")]
+    rows += [(None, text(0), "kept"), (5, text(5), "kept"), (9001, None, "kept"), (9002, "", "kept"), (9002, "", "kept")]
     path = str(tmp_path / "documents")
     spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(7).write.parquet(path)
     out = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(path), "")
@@ -35,4 +35,4 @@ def test_one_near_duplicate_stays_however_files_are_split(spark, tmp_path):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert kept == [*range(300), 9001, 9002]
+    assert kept == [*range(300), 9001, 9002, 9002]
