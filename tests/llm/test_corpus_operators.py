@@ -279,3 +279,20 @@ def test_toxicity_on_held_out_documents(spark, docs, no_docs):
     assert chain.score(no_docs).collect() == []
     none = toxicity.fit_chain(no_docs, table.select("doc_id", "toxic", "junk"), ["junk", "toxic"])
     assert none.score(docs).count() == len(odd_documents())
+
+
+def test_columns_of_any_name_pass_unharmed(spark, tmp_path):
+    clashing = ["hit", "_url", "whole", "target", "_first", "_within", "_tie", "_doc", "page", "_record", "_source", "range", "cuts"]
+    rows = spark.createDataFrame([(1, "a b", "s", "http://x.example/a"), (2, None, "s", None), (3, "", None, "http://y.example/")],
+                                 DOCS + ", url string").withColumns({c: F.lit(c) for c in [*clashing, "_shard", "_verdict", "_copies"]})
+    rules = spark.createDataFrame([("x.example", "/", "block")], "host string, path string, verdict string")
+    judged = url_filter.judge_urls(rows, rules, spark.createDataFrame([], "url string"))
+    mixed = mixture.mix(rows)
+    placed = sharding.shard_records(rows, 2, str(tmp_path / "map"))
+    for out in (judged, mixed, placed):
+        assert len(set(out.columns)) == len(out.columns)
+        got = out.orderBy("doc_id").collect()
+        assert [r["doc_id"] for r in got] == [1, 2, 3] and all(r[c] == c for r in got for c in clashing)
+    assert {r["doc_id"]: r["_verdict"] for r in judged.collect()} == {1: "block", 2: "allow", 3: "allow"}
+    assert {r["doc_id"]: r["_size"] for r in mixed.collect()} == {1: 2, 2: 0, 3: 0}
+    assert all(r["_copies"] <= 3 for r in mixed.collect()) and {r["_shard"] for r in placed.collect()} <= {0, 1}

@@ -27,7 +27,7 @@ _LOW_BITS = 51  # a 63-bit order number holds 2**12 ranges of 2**51 numbers
 
 def word_count(text: Column) -> Column:
     """Words are runs of anything but blanks, tabs and line ends; a null text has none."""
-    return F.coalesce(F.size(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")), F.lit(0)).cast("long")
+    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
 
 
 def water_fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -59,9 +59,14 @@ def mix(docs: DataFrame, *, source: str = "source", text: str = "text", key: str
     or empty text has size 0.  Which documents get the extra copy depends only
     on ``seed``, ``key`` and the text, so reruns agree and rows equal in both
     are taken together.  The words taken differ from the target by about half a short
-    document.  An empty table gives an empty result.
+    document.  An empty table gives an empty result.  Columns of ``docs`` named
+    like the added ones are replaced, all others pass through.
     """
     spark = docs.sparkSession
+    names = docs.columns
+    # A document travels as one value, so its columns can't clash with those of the work.
+    docs = docs.select(F.struct("*").alias("_doc"), F.col(source).alias("_from"), F.col(text).alias("_body"), F.col(key).alias("_key"))
+    source, text, key = "_from", "_body", "_key"
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
     sized = docs.withColumns({"_size": word_count(F.col(text)), "_place": place, "_source": F.col(source)})
     size_class = F.lit(len(SIZE_CLASSES) - 1)
@@ -85,9 +90,10 @@ def mix(docs: DataFrame, *, source: str = "source", text: str = "text", key: str
     # measured size allows, and shuffles otherwise.
     joined = sized.join(plan, sized["_source"].eqNullSafe(plan["_plan_source"]))
     extra = F.when(F.col("_place") <= F.get("cuts", F.col("_class")), 1).otherwise(0)
-    return (joined.withColumn("_copies", F.col("whole") + extra)
-            .withColumnsRenamed({"source_size": "_source_size", "target": "_target"})
-            .drop("_place", "_source", "_class", "_plan_source", "whole", "cuts"))
+    # Taking a text without words is free, but it is still not taken more often than the limit.
+    copies = F.least(F.col("whole") + extra, F.lit(max_epochs))
+    added = {"_size": F.col("_size"), "_source_size": F.col("source_size"), "_target": F.col("target"), "_copies": copies}
+    return joined.select(*[F.col("_doc").getField(c).alias(c) for c in names if c not in added], *[value.alias(name) for name, value in added.items()])
 
 
 def _cut_class(plan: DataFrame, narrow: DataFrame, ranges: DataFrame) -> DataFrame:

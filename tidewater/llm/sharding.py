@@ -16,6 +16,8 @@ from tidewater.sources.tables import read_table
 
 #: Virtual slots, fixed for the life of a data set.
 SLOTS = 4096
+#: Columns that placed records carry.
+ADDED = ("_shard", "_slot", "_size", "_virtual_slot")
 
 
 def slot_of(*key: str, slots: int = SLOTS) -> Column:
@@ -73,6 +75,9 @@ def shard_records(records: DataFrame, shards: int, map_path: str, *, key: tuple[
     the added ones start with an underscore and replace columns of that name.
     """
     spark = records.sparkSession
+    names = records.columns
+    # A record travels as one value, so its columns can't clash with those of the work.
+    records = records.select(F.struct("*").alias("_record"), *dict.fromkeys((*key, text)))
     size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + 1
     slotted = records.withColumns({"_size": size, "_virtual_slot": slot_of(*key, slots=slots),
                                    "_tie": F.crc32(F.col(text))})
@@ -88,7 +93,8 @@ def shard_records(records: DataFrame, shards: int, map_path: str, *, key: tuple[
     within = F.row_number().over(Window.partitionBy("_virtual_slot").orderBy(*order))
     # One row a slot: never more than ``slots`` rows, so every executor can hold it.
     return (slotted.withColumn("_within", within).join(F.broadcast(places), "_virtual_slot")
-            .withColumn("_slot", F.col("_first") + F.col("_within") - 1).drop("_first", "_within", "_tie"))
+            .withColumn("_slot", F.col("_first") + F.col("_within") - 1)
+            .select(*[F.col("_record").getField(c).alias(c) for c in names if c not in ADDED], *ADDED))
 
 
 def run_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:

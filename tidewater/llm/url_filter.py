@@ -53,8 +53,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, *, url: st
     long ones the one with the longer host.  Where no rule fits, a URL that is
     ``listed(url)`` in any spelling is blocked and all others are allowed.  Null
     URLs and URLs without ``://`` fit nothing and are allowed.  Repeated rows of
-    either list count once; empty lists allow everything.
+    either list count once; empty lists allow everything.  Columns of ``pages``
+    named like the added ones are replaced, all others pass through.
     """
+    names_kept = pages.columns
+    # A page travels as one value, so its columns can't clash with those of the work.
+    pages = pages.select(F.struct("*").alias("page"), F.col(url).alias("_address"))
+    url = "_address"
     known = (rules.select(F.concat(F.lit("rule "), "host", "path").alias("name"), F.concat("host", "path").alias("rule"),
                           "verdict", F.length("host").alias("host_length"), F.length("path").alias("path_length"))
              .unionByName(listed.select(F.concat(F.lit("url "), canonical(F.col("url"))).alias("name"), F.lit(None).cast("string").alias("rule"),
@@ -76,6 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, *, url: st
     hits = (possible.join(known, "name").groupBy("_url")
             .agg(F.max_by(F.struct("rule", "verdict"), longest).alias("hit"),
                  F.bool_or(F.col("rule").isNull()).alias("_listed")))
-    return (looked.join(hits, looked[url] == hits["_url"], "left").drop("_url")
-            .withColumns({"_rule": F.col("hit.rule"), "_verdict": F.coalesce("hit.verdict", F.lit("allow")),
-                          "_listed": F.coalesce("_listed", F.lit(False))}).drop("hit"))
+    added = {"_host": F.col("_host"), "_path": F.col("_path"), "_rule": F.col("hit.rule"),
+             "_verdict": F.coalesce("hit.verdict", F.lit("allow")), "_listed": F.coalesce("_listed", F.lit(False))}
+    return looked.join(hits, looked[url] == hits["_url"], "left").select(
+        *[F.col("page").getField(c).alias(c) for c in names_kept if c not in added], *[value.alias(name) for name, value in added.items()])
