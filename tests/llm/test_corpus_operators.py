@@ -149,7 +149,7 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs, no_doc
     tests = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.contaminated(spark.createDataFrame(texts, DOCS), tests)
     keys = {hashlib.md5((t or "").encode()).hexdigest(): i for i, t, _ in texts}
-    assert {(keys[r["text_key"]], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 2), (4, 3), (7, 2)}
+    assert {(keys[r["text_key"]], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 2), (4, 3), (5, 3), (7, 2)}
     assert decontamination.contaminated(docs, tests).collect() == []
     assert decontamination.contaminated(no_docs, tests).collect() == []
     assert decontamination.contaminated(docs, tests.limit(0)).collect() == []
@@ -183,6 +183,21 @@ def test_any_two_words_of_a_passage_may_be_replaced(spark):
     assert {r["text_key"] for r in found.collect()} == {hashlib.md5(t.encode()).hexdigest() for _, t, _ in texts}
 
 
+def test_items_of_every_length_are_found_inside_texts(spark):
+    items = {n: [f"{chr(97 + n)}{i}" for i in range(n)] for n in range(1, 13)}
+    texts, want = [], set()
+    for n, item in items.items():
+        for gone in [(), *itertools.combinations(range(n), 1), *itertools.combinations(range(n), 2)]:
+            text = " ".join([prose(66, 7), *("0" if i in gone else w for i, w in enumerate(item)), prose(67, 5)])
+            texts.append((len(texts), text, ""))
+            if len(gone) <= (n >= 10):
+                want.add((hashlib.md5(text.encode()).hexdigest(), n))
+    tests = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(texts, DOCS), tests).collect()
+    assert {(r["text_key"], r["item_id"]) for r in found} == want
+    assert {r["position"] for r in found} == {7}
+
+
 def test_first_holder_keeps_its_passage_whole(spark):
     passage = prose(80, 24)
     # An earlier text has every third word pair of the passage, but no longer part of it.
@@ -203,6 +218,37 @@ def test_short_shared_passages_are_found_to_the_last_character(spark):
     assert passages(spark, [f"0{shared[0][:89]}1", f"2{shared[0][:89]}3"]) == {}
 
 
+def test_equal_passages_have_a_chunk_in_common():
+    rng = random.Random(83)
+    for least in (32, 90, 150):
+        for letters in ("ab", "abcdefgh ijklmnop", "é漢 a"):
+            for _ in range(100):
+                some = lambda n: "".join(rng.choices(letters, k=n))
+                passage = some(least)
+                a, b = (set(chunk_dedup.chunks(some(rng.randrange(200)) + passage + some(rng.randrange(200)), least)[0].tolist()) for _ in range(2))
+                assert a & b
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(84)
+    shared = [prose(4000 + i, 60) for i in range(12)]
+    texts = []
+    for i in range(80):
+        parts = [prose(5000 + i, rng.randrange(5, 60))]
+        for passage in rng.sample(shared, 2):
+            low = rng.randrange(len(passage) // 2)
+            parts += [passage[low:low + rng.randrange(60, 250)], prose(rng.randrange(10**6), rng.randrange(1, 20))]
+        texts.append(" ".join(parts))
+    places = collections.defaultdict(list)
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 89):
+            places[text[at:at + 90]].append((i, at))
+    repeated = {(i, at + n) for where in places.values() if len(where) > 1 for i, at in where for n in range(90)}
+    found = {(i, at) for i, spans in passages(spark, texts).items() for start, end, _ in spans for at in range(start, end)}
+    # Pieces of every length overlap here, so that some first holders have only part of what later texts share.
+    assert found <= repeated and len(found) >= 0.95 * len(repeated)
+
+
 def test_passages_repeated_within_one_text(spark):
     passage = prose(81, 30)
     n = len(passage)

@@ -1,10 +1,10 @@
 """Repeated passages by content-defined chunking and exact extension.
 
 A rolling gear hash over the last bytes decides where a text is cut, so the
-same passage is cut alike wherever it stands.  Every stretch of a set length
-holds a cut, with or without blanks.  The bytes around each cut are compared by
-digest across all documents; from where they are equal, a passage is followed
-to both sides against the text of the first holder, character by character.
+same passage is cut alike wherever it stands, with or without blanks.  The
+chunks between cuts differ in length and are compared by digest across all
+documents.  Runs of equal chunks are then followed to both sides against the
+text of the first holder, character by character.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import bloom
-from tidewater.llm.hashing import BASE, BYTES, mix
+from tidewater.llm.hashing import BYTES, overlapping_hashes
 from tidewater.session import fresh_folder
 from tidewater.sources.tables import read_table, write_and_read
 
@@ -25,7 +25,7 @@ from tidewater.sources.tables import read_table, write_and_read
 LEAST_CHARS = 90
 #: Bytes that the gear hash has seen.
 GEAR = 16
-#: Characters compared beyond a run of equal cuts; passages that go on are compared in full length.
+#: Characters compared beyond a run of equal chunks; passages that go on are compared in full length.
 REACH = 256
 #: Blocks of the filter over repeated digests: 8 MB.
 BLOCKS = 1 << 20
@@ -41,20 +41,22 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def cuts(text: str, least: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray]:
-    """The digests around a text's cuts and, in characters, where those stretches begin.
+def chunks(text: str, least: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """The digests of a text's chunks and, in characters, where they begin.
 
-    A cut has the least gear hash of some ``least // 2`` neighbours, and its
-    digest covers a little over half of ``least`` bytes.  Equal passages of
-    ``least`` bytes therefore have a cut and its digest in common, and between
-    neighbouring cuts no byte is left out of the digests.
+    A cut has the least gear hash of some neighbours.  A chunk runs from a cut
+    to the next one that is far enough away, so its length depends on the text
+    alone, and an insertion changes only the chunks around it.  Chunks begin at
+    every cut: they overlap, and each holds all bytes up to the next cut.  The
+    distances are such that equal passages of ``least`` bytes have a chunk in common.
     """
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    near, size = least // 2, least - least // 2 + 1
+    apart = max(least // 3 + 2 - GEAR, 1)
+    near = (least - GEAR - apart + 2) // 2
     if len(data) < least:
         return np.empty(0, np.int64), np.empty(0, np.int32)
     # The hash of a stretch is that of its first bytes; multiplying lets all of them decide the order.
-    order = (gear_hashes(data)[GEAR - 1:len(data) - size + GEAR] * np.uint32(0x9E3779B1)).astype(np.uint64)
+    order = (gear_hashes(data)[GEAR - 1:] * np.uint32(0x9E3779B1)).astype(np.uint64)
     lowest = (order << np.uint64(32)) | np.arange(len(order), dtype=np.uint64)
     width = 1
     while width < near:
@@ -63,10 +65,11 @@ def cuts(text: str, least: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray]:
         width += step
     at = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     at = at[np.append(True, at[1:] != at[:-1])]
-    weights = np.cumprod(np.full(size, BASE), dtype=np.uint64)
-    digests = mix((np.lib.stride_tricks.sliding_window_view(BYTES[data], size)[at] * weights).sum(axis=1, dtype=np.uint64))
+    next_cut = np.searchsorted(at, at + apart)
+    whole = next_cut < len(at)
+    at, ends = at[whole], at[next_cut[whole]] + GEAR
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-    return digests.view(np.int64), chars[at].astype(np.int32)
+    return overlapping_hashes(data, at, ends).view(np.int64), chars[at].astype(np.int32)
 
 
 def common(a: str, b: str) -> int:
@@ -194,9 +197,8 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     ``least_chars`` is 32 or more.  Null and empty texts are not reported.  Equal
     rows repeat each other.  An empty table gives an empty result.
 
-    A text is compared with the first holder of each digest.  A passage is missed
-    only if around every cut in it some earlier text has the same half of
-    ``least_chars``, but not the whole.
+    A text is compared with the first holder of each chunk.  A passage is missed
+    only if some earlier text has each of its chunks, but none has the whole.
     """
     spark = docs.sparkSession
     kind = docs.schema[key].dataType.simpleString()
@@ -207,7 +209,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
                 part = batch.slice(at, 64)
                 digests, starts, places, own = [], [], [], []
                 for value in part.column(1).to_pylist():
-                    d, s = cuts(value, least_chars)
+                    d, s = chunks(value, least_chars)
                     new, spans = own_repeats(value, d, s, least_chars)
                     digests.append(d[new])
                     starts.append(s[new])

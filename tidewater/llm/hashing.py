@@ -27,3 +27,12 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     weights = np.cumprod(np.concatenate(([np.uint64(1)], np.full(int(sizes.max()) - 1, BASE))), dtype=np.uint64)
     terms = BYTES[data[at + np.repeat(starts, sizes)]] * weights[at]
     return mix(np.add.reduceat(terms, offsets) + sizes.astype(np.uint64))
+
+
+def overlapping_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ``data[start:end]`` for any ranges of bytes, which may overlap."""
+    # Sums up to each byte give that of a range; the inverse of the base takes its position out again.
+    weights = np.cumprod(np.append(np.uint64(1), np.full(len(data), BASE)), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * weights[:-1], dtype=np.uint64))
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(data), np.uint64(pow(int(BASE), -1, 2**64)))), dtype=np.uint64)
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
