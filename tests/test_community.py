@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tidewater.plans import community
+from tidewater.plans import community, repos
 from tidewater.sources.download import run_report
 
 MONDAY = dt.datetime(2024, 1, 1)
@@ -95,3 +95,28 @@ def test_download_run_fails_on_new_slots_only(spark):
     assert rows_of(run_report(ledger)) == [
         (1, 2, 0, 1, ["b"], True, at(51), at(2)), (2, 1, 1, 1, ["b"], False, at(61), at(3)),
         (3, 0, 1, 1, [], False, at(71), at(3))]
+
+
+def test_funnel_counts_each_step_only_after_the_one_before(spark):
+    events = spark.createDataFrame(
+        [("watch", 1, 5, at(1), "started", None), ("watch", 1, 5, at(9), "started", None),
+         ("issue_comment", 1, 5, at(2), "created", None), ("pr", 1, 5, at(3), "opened", 70), ("pr", 9, 5, at(4), "merged", 70),
+         ("watch", 2, 5, at(1), "started", None), ("pr", 2, 5, at(2), "opened", 71),  # no word before the pull request
+         ("issues", 2, 5, at(3), "opened", None), ("issues", 3, 5, at(0), "opened", None), ("watch", 3, 5, at(1), "started", None),
+         ("watch", 4, 5, at(1), "started", None), ("issues", 4, 5, at(1), "opened", None), ("pr", 4, 5, at(6), "opened", 72),
+         ("pr", 4, 5, at(5), "merged", 72), ("watch", None, 5, at(1), "started", None), ("issues", 5, 6, at(1), "opened", None)],
+        "kind string, user_id long, repo_id long, event_time timestamp, action string, pr_id long")
+    assert rows_of(community.contributor_funnel(events)) == [(5, 4, 3, 2, 1, 3.5)]
+
+
+def test_backlog_follows_items_that_change_repository(spark):
+    events = spark.createDataFrame(
+        [("issues", 1, at(1), 5, "opened", 30, None), ("issues", 2, at(50), 6, "reopened", 30, None),
+         ("pr", 3, at(2), 5, "opened", None, 30), ("pr", 4, at(3), 5, "closed", None, 30), ("pr", None, at(3), 5, "reopened", None, 30),
+         ("issues", 5, at(4), 7, "opened", 31, None), ("issues", 6, at(5), 5, "labeled", 31, None), ("issues", 7, at(6), 5, "closed", 31, None),
+         ("pr", 8, at(73), 5, "opened", None, 32), ("pr", 9, None, 5, "closed", None, 32)],
+        "kind string, id long, event_time timestamp, repo_id long, action string, issue_id long, pr_id long")
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3, 4)]
+    assert rows_of(repos.open_backlog_daily(events)) == [
+        (5, days[0], 1, 0), (5, days[1], 1, 0), (5, days[2], 0, 0), (5, days[3], 0, 1), (6, days[2], 1, 0), (6, days[3], 1, 0),
+        *((7, day, 0, 0) for day in days)]

@@ -170,3 +170,33 @@ def run_reviewer_suggestions(spark, tables_dir):
 def run_repo_health_scorecard(spark, tables_dir):
     return repo_health_scorecard(*_kinds(spark, tables_dir, ["push", "pr", "issues", "issue_comment"],
                                          ["action", "pr_id", "issue_id"]))
+
+
+def contributor_funnel(events: DataFrame) -> DataFrame:
+    """Per repository, how many people starred it, then joined a discussion, then
+    opened a pull request, and got it merged.
+
+    ``events``: rows with ``kind`` (watch, issues, issue_comment, pr), ``user_id``,
+    ``repo_id``, ``event_time``, ``action`` and ``pr_id``.  A step counts only at
+    or after the one before it.  Anybody may do the merge.
+    """
+    who = ["user_id", "repo_id"]
+    kind, action, time = F.col("kind"), F.col("action"), F.col("event_time")
+    rows = events.where(F.col("user_id").isNotNull() & F.col("repo_id").isNotNull() & time.isNotNull())
+    stars = rows.where(kind == "watch").groupBy(*who).agg(F.min(time).alias("star"))
+    said = ((kind == "issues") & (action == "opened")) | ((kind == "issue_comment") & (action == "created"))
+    talks = rows.where(said).join(stars, who).where(time >= F.col("star")).groupBy(*who).agg(F.min(time).alias("talk"))
+    merges = (rows.where((kind == "pr") & (action == "merged") & F.col("pr_id").isNotNull())
+              .groupBy("pr_id").agg(F.max(time).alias("last_merge")))
+    proposals = (rows.where((kind == "pr") & (action == "opened")).join(talks, who).where(time >= F.col("talk"))
+                 .join(merges, "pr_id", "left").groupBy(*who)
+                 .agg(F.min(time).alias("proposal"), F.max(F.coalesce(F.col("last_merge") >= time, F.lit(False))).alias("merged")))
+    people = stars.join(talks, who, "left").join(proposals, who, "left")
+    hours = (F.unix_micros("proposal") - F.unix_micros("star")) / 3.6e9
+    return people.groupBy("repo_id").agg(
+        F.count(F.lit(1)).alias("starred"), F.count("talk").alias("talked"), F.count("proposal").alias("proposed"),
+        F.count_if("merged").alias("merged"), F.avg(hours).alias("mean_hours_to_proposal"))
+
+
+def run_contributor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contributor_funnel(activity(bronze_snapshot(spark, tables_dir), ["watch", "issues", "issue_comment", "pr"], ["action", "pr_id"]))

@@ -233,6 +233,38 @@ def run_first_time_pr_authors(spark, tables_dir):
     return first_time_pr_authors(*_silver(spark, tables_dir, "pr"))
 
 
+def open_backlog_daily(events: DataFrame) -> DataFrame:
+    """Issues and pull requests that stood open at the end of each UTC day, per repository.
+
+    ``events``: rows with ``kind`` (issues, pr), ``id``, ``event_time``, ``repo_id``, ``action``, ``issue_id`` and ``pr_id``.
+    An item counts where its latest state change of the day took place.  Only
+    changes are summed up; the days in between are filled in at the end.
+    """
+    item = F.when(F.col("kind") == "pr", F.col("pr_id")).otherwise(F.col("issue_id"))
+    rows = (events.withColumn("item", item).withColumn("day", utc_day(F.col("event_time")))
+            .where(F.col("action").isin(STATE_ACTIONS) & F.col("item").isNotNull() & F.col("repo_id").isNotNull() & F.col("day").isNotNull()))
+    ends = rows.groupBy("kind", "item", "day").agg(F.max_by(
+        F.struct("repo_id", F.col("action").isin("opened", "reopened").cast("long").alias("open")), F.struct("event_time", "id")).alias("now"))
+    earlier = F.lag("now").over(Window.partitionBy("kind", "item").orderBy("day"))
+    moves = F.array(F.struct(F.col("now.repo_id").alias("repo_id"), F.col("now.open").alias("step")),
+                    F.struct(F.col("earlier.repo_id").alias("repo_id"), (-F.col("earlier.open")).alias("step")))
+    steps = (ends.withColumn("earlier", earlier).select("kind", "day", F.explode(moves).alias("m")).select("kind", "day", "m.*")
+             .where(F.col("repo_id").isNotNull()))
+    # A repository's first day counts even if its only item has moved on by the evening.
+    begins = rows.groupBy("repo_id").agg(F.min("day").alias("day")).select(F.lit("pr").alias("kind"), "day", "repo_id", F.lit(0).cast("long").alias("step"))
+    changes = steps.unionByName(begins).groupBy("repo_id", "day").agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("step")).otherwise(0)).alias(name) for kind, name in (("issues", "issues"), ("pr", "prs"))])
+    days = Window.partitionBy("repo_id").orderBy("day")
+    last = rows.agg(F.max("day").alias("day")).scalar()
+    totals = changes.select("repo_id", "day", F.sum("issues").over(days).alias("open_issues"), F.sum("prs").over(days).alias("open_prs"),
+                            F.coalesce(F.date_sub(F.lead("day").over(days), 1), last).alias("until"))
+    return totals.select("repo_id", F.explode(F.sequence("day", "until")).alias("day"), "open_issues", "open_prs")
+
+
+def run_open_backlog_daily(spark, tables_dir):
+    return open_backlog_daily(activity(bronze_snapshot(spark, tables_dir), ["issues", "pr"], ["action", "issue_id", "pr_id"]))
+
+
 def run_pr_outcome_by_org(spark, tables_dir):
     return pr_outcome_by_org(*_silver(spark, tables_dir, "pr"))
 
