@@ -52,7 +52,8 @@ def run(spark, folder, runs, tables, fold_every):
     return seen
 
 
-TABLES = {"pr": state.PR_STATE, "issue": state.ISSUE_STATE, "logins": state.LOGIN_HISTORY, "names": state.REPO_NAMES, "sessions": state.SESSIONS}
+TABLES = {"pr": state.PR_STATE, "issue": state.ISSUE_STATE, "logins": state.LOGIN_HISTORY, "names": state.REPO_NAMES, "sessions": state.SESSIONS,
+          "waits": state.REVIEW_WAITS}
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,23 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert second["sessions"] == [(1, start, start + 70 * minutes, 3, 2), (1, start + 70 * minutes, start + 100 * minutes, 1, 1)]
 
 
+def test_alerts_rise_with_the_clock_and_fall_with_late_reviews(spark, tmp_path):
+    def change(id_, day, pr_id, action="opened", kind="PullRequestEvent", time="10:00:00"):
+        return event(id_, kind, f"2024-12-{day}T{time}Z", payload={"action": action, "pull_request": {"id": pr_id}})
+
+    review = {"action": "created", "kind": "PullRequestReviewEvent"}
+    runs = [
+        [change(1, 16, 1), change(2, 16, 2), change(3, 16, 3), change(4, 16, 4), change(5, 17, 3, "closed"), change(6, 17, 5, time="09:59:59")],
+        [change(7, 17, 6, time="10:00:01"), change(8, 17, 4, time="10:00:01", **review)],
+        [change(9, 17, 2, **review), change(10, 18, 1, time="09:00:00", **review)],
+    ]
+    first, second, third = [[(r[0], r[4]) for r in seen["waits"]] for seen in run(spark, tmp_path, runs, {"waits": state.REVIEW_WAITS}, 2)]
+    reviewed = dt.datetime(2024, 12, 17, 10, 0, 1)
+    assert first == [(1, None), (2, None), (4, None)]  # 3 was closed in time; 5 has only begun to wait
+    assert second == [(1, None), (2, None), (4, reviewed)]
+    assert third == [(1, dt.datetime(2024, 12, 18, 9)), (4, reviewed)]
+
+
 def test_one_run_equals_several(spark, tmp_path, split):
     assert run(spark, tmp_path, [[line for lines in RUNS for line in lines]], TABLES, fold_every=32)[-1] == split[-1]
 

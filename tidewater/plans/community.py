@@ -88,6 +88,36 @@ def reviewer_suggestions(pr: DataFrame, reviews: DataFrame, k: int = 3) -> DataF
         "pr_id", "rank", "repo_id", "user_id", "prs_reviewed")
 
 
+def review_wait_parts(events: DataFrame) -> DataFrame:
+    """Per PR, mergeable partial state of its wait for a review, from PR and review events (told apart by ``kind``)."""
+    pr, action, time = F.col("kind") == "pr", F.col("action"), F.col("event_time")
+    opening = F.struct("event_time", F.col("id").isNull().alias("unnamed"), "id", "repo_id")
+    return events.where(F.col("pr_id").isNotNull() & time.isNotNull()).groupBy("pr_id").agg(
+        F.min(F.when(pr & (action == "opened"), opening)).alias("opening"),
+        F.min(F.when(pr & action.isin("closed", "merged"), time)).alias("first_end"),
+        F.min(F.when(F.col("kind") == "pr_review", time)).alias("first_review"), F.max(time).alias("latest"))
+
+
+def merge_review_waits(parts: DataFrame) -> DataFrame:
+    """One partial state per PR from several."""
+    return parts.groupBy("pr_id").agg(*[F.min(c).alias(c) for c in ("opening", "first_end", "first_review")], F.max("latest").alias("latest"))
+
+
+def unreviewed_pr_alerts(parts: DataFrame, hours: int = 24) -> DataFrame:
+    """PRs that stayed open for ``hours`` without any review.
+
+    The clock is the latest event of all PRs, so an alert needs no further event
+    of its own PR.  A review or an end that arrives late but came in time takes
+    the alert back.
+    """
+    alert = F.col("opening.event_time") + F.make_dt_interval(hours=F.lit(hours))
+    in_time = F.least("first_review", "first_end") <= F.col("alert_time")
+    now = parts.agg(F.max("latest")).scalar()
+    return (parts.withColumn("alert_time", alert).where((F.col("alert_time") <= now) & ~F.coalesce(in_time, F.lit(False)))
+            .select("pr_id", F.col("opening.repo_id").alias("repo_id"), F.col("opening.event_time").alias("opened_time"),
+                    "alert_time", F.col("first_review").alias("first_review_time")))
+
+
 def bus_factor(pushes: DataFrame) -> DataFrame:
     """Per repository, its human pushers and the fewest of them who made half of the pushes.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.sessions import merge_sessions, session_parts, session_view
-from tidewater.plans import history, repos
+from tidewater.plans import community, history, repos
 from tidewater.schemas import ENVELOPE_COLUMNS, KINDS
 from tidewater.session import pin_utc
 from tidewater.sources.files import has_data_files
@@ -45,6 +45,8 @@ ISSUE_STATE = StateTable(("issues", "issue_comment"), ("action", "issue_id", "ti
                          repos.issue_state_parts, repos.merge_issue_state, repos.issue_state_view)
 LOGIN_HISTORY = StateTable(tuple(KINDS), (), history.login_parts, history.merge_logins, history.close_login_intervals)
 REPO_NAMES = StateTable(tuple(KINDS), (), history.repo_name_parts, history.merge_repo_names, history.close_name_intervals)
+REVIEW_WAITS = StateTable(("pr", "pr_review"), ("action", "pr_id"), community.review_wait_parts, community.merge_review_waits,
+                          community.unreviewed_pr_alerts)
 SESSIONS = StateTable(tuple(KINDS), (), session_parts, merge_sessions, session_view)
 
 
