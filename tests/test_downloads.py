@@ -130,3 +130,31 @@ def test_landing_folder_is_a_uri(spark, tmp_path):
     assert sorted(p.name for p in tmp_path.rglob("2025-01-01-0.json.gz")) == ["2025-01-01-0.json.gz"] * 4
     (row,) = download.fetch(spark, todo, f"file://{tmp_path}/2025-01-01-0.json.gz/no-folder", run_id=1).collect()
     assert row["status"] is None and row["bytes"] is None and row["error"]
+
+
+def test_backfill_fetches_what_is_missing_and_names_the_rest(spark, tmp_path):
+    import gzip
+
+    from tidewater.plans.downloads import BACKFILL_SCHEMA, backfill
+    from tidewater.sources.versions import read_version
+    mirror, landing, report = tmp_path / "mirror", tmp_path / "landing" / "2025-01-01", str(tmp_path / "report")
+    mirror.mkdir()
+    landing.mkdir(parents=True)
+
+    def run():
+        try:
+            backfill(spark, "2024-12-31 22:00", "2025-01-01 02:00", str(tmp_path / "ledger"), f"file://{landing.parent}", f"file://{mirror}", report)
+            missing = []
+        except download.MissingHours as error:
+            missing = error.files
+        return missing, [tuple(r)[2:] for r in read_version(spark, report, BACKFILL_SCHEMA).orderBy("slot").collect()]
+
+    (landing / "2025-01-01-0.json.gz").write_bytes(gzip.compress("é\n".encode()))
+    (landing / "2025-01-01-1.json.gz").write_bytes(b"")  # a broken download: counts as missing
+    (mirror / "2024-12-31-23.json.gz").write_bytes(gzip.compress(b"x" * 3_000_000) + gzip.compress(b"y"))
+    gaps = ["2024-12-31-22.json.gz", "2025-01-01-1.json.gz", "2025-01-01-2.json.gz"]
+    assert run() == (gaps, [("missing", None), ("fetched", 3_000_001), ("present", 3), ("missing", None), ("missing", None)])
+    assert run() == (gaps, [("missing", None), ("present", 3_000_001), ("present", 3), ("missing", None), ("missing", None)])
+    for name in gaps:
+        (mirror / name).write_bytes(gzip.compress(b"late"))
+    assert run() == ([], [("fetched", 4), ("present", 3_000_001), ("present", 3), ("fetched", 4), ("fetched", 4)])

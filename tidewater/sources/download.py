@@ -90,7 +90,8 @@ def pending(slots: DataFrame, listing: DataFrame) -> DataFrame:
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Listing of a landing folder: ``path``, ``modification_time``, ``length``.
 
-    File contents are never read: only the listed columns are selected.
+    File contents are never read: only the listed columns are selected.  Spark
+    passes over files without content, so what a broken download left is missing.
     """
     if not has_data_files(spark, root):
         return spark.createDataFrame([], "path string, modification_time timestamp, length bigint")
@@ -156,6 +157,28 @@ def fetch(spark: SparkSession, todo: DataFrame, landing_root: str, run_id: int,
     return rows.select(F.lit(run_id).cast("bigint").alias("run_id"), *rows.columns)
 
 
+def _measurer(landing_root: str):
+    def measure(batches):
+        import gzip
+
+        from pyarrow.fs import FileSystem
+
+        store, root = FileSystem.from_uri(landing_root)
+        for pdf in batches:
+            sizes = []
+            for name in pdf["file"]:
+                with store.open_input_file(f"{root}/{name}") as packed, gzip.open(packed) as file:
+                    sizes.append(sum(map(len, iter(lambda: file.read(1 << 20), b""))))
+            yield pdf.assign(content_bytes=sizes)
+    return measure
+
+
+def content_sizes(files: DataFrame, landing_root: str, parallelism: int = 16) -> DataFrame:
+    """The unpacked size of each landed ``file`` (``<day>/<name>``), read a piece at a time."""
+    measure = _measurer(qualified(files.sparkSession, landing_root))
+    return files.repartition(parallelism).mapInPandas(measure, "file string, content_bytes bigint")
+
+
 class MissingHours(RuntimeError):
     """Hourly files that a download run should have fetched and did not."""
 
