@@ -88,39 +88,23 @@ def first_copies(rows: DataFrame, keys: list[str], columns: list[str],
     copies by (hour, text digest) and also records whether the copies in the
     earliest hour have more than one distinct text.  Only keys flagged that
     way - which takes two different texts for one id in one hour - are
-    resolved again by comparing the texts themselves.  Without a
-    ``stage`` only those keys are stored, found from key, hour and digest
-    alone, and the rows stay lazy, so a report reads no column it does not
-    need.  With a ``stage`` (a scratch folder the caller removes when done, as a
-    long-running stream does after each bounded batch) the rows are written
-    there once instead.
+    resolved again by comparing the texts themselves.  The chosen rows are
+    written once, into ``stage`` or a fresh folder; a long-running stream gives
+    a scratch folder that it removes after each bounded batch.
     """
     stage = stage or fresh_folder(rows.sparkSession, "first-copies")
     rest = [c for c in columns if c not in keys]
     order = F.struct(F.col("_hour").alias("h"), _digest().alias("d"))
     hour_desc = F.struct((-F.unix_micros(F.col("_hour"))).alias("h"), _digest().alias("d"))
-    chosen = F.min_by(F.struct(*rest), order).alias("_first")
-    spread_of = [F.min(order).alias("_lo"), F.max(hour_desc).alias("_hi")]
-    is_tied = F.col("_lo")["d"] != F.col("_hi")["d"]
-    if stage is not None:
-        rows.groupBy(*keys).agg(chosen, *spread_of).select(*keys, "_first", is_tied.alias("_tied")).write.mode("overwrite").parquet(stage)
-        agg = rows.sparkSession.read.parquet(stage)
-        tied = agg.where(F.col("_tied")).select(*keys)
-        agg = agg.where(~F.col("_tied"))
-    else:
-        tied = rows.groupBy(*keys).agg(*spread_of).where(is_tied).select(*keys).checkpoint(eager=True)
-        agg = rows.groupBy(*keys).agg(chosen)
-    settled = agg.select(*keys, "_first.*").select(*columns)
+    is_tied = F.min(order)["d"] != F.max(hour_desc)["d"]
+    chosen = rows.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_first"), is_tied.alias("_tied"))
+    chosen.write.mode("overwrite").parquet(stage)
+    stored = rows.sparkSession.read.parquet(stage)
+    tied = stored.where(F.col("_tied")).select(*keys)
+    settled = stored.where(~F.col("_tied")).select(*keys, "_first.*").select(*columns)
     if tied.isEmpty():
         return settled
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(tied[k])
-        cond = c if cond is None else cond & c
-    again = rows.join(tied, cond, "left_semi")
-    if stage is None:
-        same = reduce(and_, [settled[k].eqNullSafe(tied[k]) for k in keys])
-        settled = settled.join(tied, same, "left_anti")
+    again = rows.join(tied, reduce(and_, [rows[k].eqNullSafe(tied[k]) for k in keys]), "left_semi")
     exact = again.groupBy(*keys).agg(
         F.min_by(F.struct(*rest), F.struct(*ORDER_COLUMNS)).alias("_first"))
     return settled.unionByName(exact.select(*keys, "_first.*").select(*columns))

@@ -117,60 +117,40 @@ def user_retention_weekly(events: DataFrame) -> DataFrame:
 
 def activity_anomalies(events: DataFrame, z_min: float = 3.0) -> DataFrame:
     """Repository-days whose count is >= ``z_min`` standard deviations from
-    the mean of the previous seven days (zero-filled)."""
+    the mean of the previous seven days (zero-filled).
+
+    An active day counts for itself and for the seven days after it.  A day
+    that none reaches has a spread of zero and can't stand out, so quiet years
+    of a repository cost nothing.
+    """
     rows = events.where(F.col("repo_id").isNotNull() & F.col("event_time").isNotNull())
-    daily = rows.groupBy("repo_id", utc_day(F.col("event_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("events"))
-    firsts = daily.groupBy("repo_id").agg(F.min("day").alias("_first"))
-    bounds = attach_scalar(firsts, daily.agg(F.max("day").alias("_end")))
-    spine = bounds.select("repo_id", F.explode(F.sequence("_first", "_end")).alias("day"), "_first")
-    dense = spine.join(daily, ["repo_id", "day"], "left").fillna(0, ["events"])
-    w = Window.partitionBy("repo_id").orderBy("day").rowsBetween(-7, -1)
-    stats = dense.select("repo_id", "day", "events", "_first",
-                         F.avg("events").over(w).alias("trailing_mean"),
-                         F.stddev_pop("events").over(w).alias("trailing_std"))
-    stats = stats.where(F.col("day") >= F.date_add("_first", 7))
-    z = F.when(F.col("trailing_std") != 0,
-               (F.col("events") - F.col("trailing_mean")) / F.col("trailing_std"))
-    return (stats.select("repo_id", "day", F.col("events").cast("bigint").alias("events"),
-                         "trailing_mean", "trailing_std", z.alias("z"))
-            .where(F.col("z").isNotNull() & (F.abs("z") >= z_min)))
-
-
-def heavy_hitter_repos(events: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
+    daily = rows.groupBy("repo_id", utc_day(F.col("event_time")).alias("active")).agg(F.count(F.lit(1)).alias("n"))
+    firsts = daily.groupBy("repo_id").agg(F.min("active").alias("first"))
+    ago = F.datediff("day", "active")
+    reached = daily.select("*", F.explode(F.sequence("active", F.date_add("active", 7))).alias("day"))
+    before = F.when(ago > 0, F.col("n")).otherwise(0)
+    weeks = reached.groupBy("repo_id", "day").agg(F.sum(F.when(ago == 0, F.col("n")).otherwise(0)).alias("events"),
+                                                  F.sum(before).alias("total"), F.sum(before * before).alias("squares"))
+    spread = F.sqrt(7 * F.col("squares") - F.col("total") * F.col("total")) / 7
+    last = daily.agg(F.max("active")).scalar()
+    return (weeks.join(firsts, "repo_id").where((F.col("day") >= F.date_add("first", 7)) & (F.col("day") <= last))
+            .select("repo_id", "day", "events", (F.col("total") / 7).alias("trailing_mean"), spread.alias("trailing_std"))
+            .where("trailing_std > 0").withColumn("z", (F.col("events") - F.col("trailing_mean")) / F.col("trailing_std"))
+            .where(F.abs("z") >= z_min))
+
+
+def heavy_hitter_repos(events: DataFrame, share: float = 0.0075, counters: int = 10000) -> DataFrame:
     """Repositories carrying an outsized share of activity, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` repository
-    counters (bounded memory whatever its input); summaries are merged by
-    adding.  An estimate undercounts by at most N / (counters + 1), so with
-    the default every repository above 0.85 % of N survives the ``share``
-    cut and none below it does.
+    Each task keeps a sketch of at most ``counters`` repositories, whatever its
+    input.  Its estimates are off by less than 3.5 / ``counters`` of all rows,
+    0.035 % with the default.
     """
-    rows = events.where(F.col("repo_id").isNotNull()).select("repo_id")
-
-    def summarise(batches):
-        import pandas as pd
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["repo_id"].value_counts()
-            total += int(vc.sum())
-            for key, n in vc.items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > counters:
-                cut = sorted(counts.values(), reverse=True)[counters]
-                counts = {k2: v - cut for k2, v in counts.items() if v - cut > 0}
-        keys = list(counts.keys()) + [None]
-        yield pd.DataFrame({"repo_id": pd.array(keys, dtype="Int64"),
-                            "n": pd.array(list(counts.values()) + [0], dtype="Int64"),
-                            "total": pd.array([0] * len(counts) + [total], dtype="Int64")})
-
-    summary = rows.mapInPandas(summarise, "repo_id bigint, n bigint, total bigint")
-    merged = summary.groupBy("repo_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    big_n = F.sum("total").over(Window.partitionBy(F.lit(0)))
-    est = merged.select("repo_id", F.col("n").alias("est_events"), big_n.alias("_N"))
-    return (est.where(F.col("repo_id").isNotNull() & (F.col("est_events") >= F.col("_N") * share))
-            .select("repo_id", "est_events", (F.col("est_events") / F.col("_N")).alias("est_share")))
+    most = int(1 / share) + 1  # no more can have such a share
+    top = F.expr(f"approx_top_k(repo_id, {most}, {counters})")
+    found = events.where(F.col("repo_id").isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("all_events"))
+    return (found.select("all_events", F.inline("top")).where(F.col("count") >= F.col("all_events") * share)
+            .select(F.col("item").alias("repo_id"), F.col("count").alias("est_events"), (F.col("count") / F.col("all_events")).alias("est_share")))
 
 
 def run_daily_active_users(spark, tables_dir):
