@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import event, lines_frame, write_archive
 from tidewater.functions.time import on_days
 from tidewater.operators.bronze import parse_lines
-from tidewater.operators.silver import refine
+from tidewater.operators.silver import activity, refine
 from tidewater.plans import gold
 from tidewater.session import fresh_folder
 from tidewater.streaming.bronze import ingest_bronze, read_bronze
@@ -34,6 +34,16 @@ def test_refinement_stays_in_the_jvm_and_parses_once(spark):
     assert plan.count("parseJson") == 1
 
 
+def test_activity_is_parsed_for_good_and_holds_what_a_report_names(spark):
+    # Two different texts for one id in one hour have to be compared once more.
+    file = "2024-12-16/2024-12-16-1.json.gz"
+    rows = [(file, event(1, "PushEvent", actor=(1, "b"))), (file, event(1, "PushEvent", actor=(1, "a"))), (file, event(2, "PushEvent"))]
+    events = activity(parse_lines(lines_frame(spark, rows)), envelope=["user_login"])
+    assert events.columns == ["kind", "id", "event_time", "user_login"]
+    assert sorted((r["id"], r["user_login"]) for r in events.collect()) == [(1, "a"), (2, "user1")]
+    assert "parseJson" not in _plan(events)
+
+
 def test_stored_reads_prune_partitions_and_push_day_ranges(spark):
     landing = fresh_folder(spark, "landing").replace("file:", "")
     layout = Layout(fresh_folder(spark, "lake"))

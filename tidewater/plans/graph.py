@@ -94,7 +94,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, rel_t
 
 
 def _rows(spark, tables_dir, kinds=None, extra=()):
-    return activity(bronze_snapshot(spark, tables_dir), kinds, extra)
+    return activity(bronze_snapshot(spark, tables_dir), kinds, extra, ["user_id", "repo_id"])
 
 
 def run_repo_contributor_components(spark, tables_dir):
