@@ -22,8 +22,8 @@ KIND_COLUMNS = {"push": "pushes", "pr": "prs", "pr_review": "reviews", "create":
                 "watch": "stars", "member": "members", "release": "releases"}
 
 
-def _rows(spark: SparkSession, tables_dir: str, kinds=None, extra=()) -> DataFrame:
-    return activity(bronze_snapshot(spark, tables_dir), kinds, extra)
+def _rows(spark: SparkSession, tables_dir: str, envelope: list[str]) -> DataFrame:
+    return activity(bronze_snapshot(spark, tables_dir), envelope=envelope)
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
@@ -154,36 +154,36 @@ def heavy_hitter_repos(events: DataFrame, share: float = 0.0075, counters: int =
 
 
 def run_daily_active_users(spark, tables_dir):
-    return daily_active_users(_rows(spark, tables_dir))
+    return daily_active_users(_rows(spark, tables_dir, ["user_id"]))
 
 
 def run_approx_daily_active_users(spark, tables_dir):
-    return approx_daily_active_users(_rows(spark, tables_dir))
+    return approx_daily_active_users(_rows(spark, tables_dir, ["user_id"]))
 
 
 def run_contributor_profile(spark, tables_dir):
-    return contributor_profile(_rows(spark, tables_dir))
+    return contributor_profile(_rows(spark, tables_dir, ["user_id", "user_login", "repo_id"]))
 
 
 def run_hourly_rhythm(spark, tables_dir):
-    return hourly_rhythm(spark, _rows(spark, tables_dir))
+    return hourly_rhythm(spark, _rows(spark, tables_dir, []))
 
 
 def run_repo_leaderboard_weekly(spark, tables_dir, k: int = 20):
-    return repo_leaderboard_weekly(_rows(spark, tables_dir), k)
+    return repo_leaderboard_weekly(_rows(spark, tables_dir, ["user_id", "repo_id"]), k)
 
 
 def run_org_weekly_activity(spark, tables_dir):
-    return org_weekly_activity(_rows(spark, tables_dir))
+    return org_weekly_activity(_rows(spark, tables_dir, ["org_name"]))
 
 
 def run_user_retention_weekly(spark, tables_dir):
-    return user_retention_weekly(_rows(spark, tables_dir))
+    return user_retention_weekly(_rows(spark, tables_dir, ["user_id"]))
 
 
 def run_activity_anomalies(spark, tables_dir):
-    return activity_anomalies(_rows(spark, tables_dir))
+    return activity_anomalies(_rows(spark, tables_dir, ["repo_id"]))
 
 
 def run_approx_heavy_hitter_repos(spark, tables_dir):
-    return heavy_hitter_repos(_rows(spark, tables_dir))
+    return heavy_hitter_repos(_rows(spark, tables_dir, ["repo_id"]))
