@@ -136,7 +136,7 @@ def run_pr_merge_likelihood(spark, tables_dir):
 
 
 def run_bot_account_detection(spark, tables_dir):
-    return bot_account_detection(activity(_bronze(spark, tables_dir)))
+    return bot_account_detection(activity(_bronze(spark, tables_dir), envelope=["user_id", "user_login", "repo_id"]))
 
 
 def run_event_volume_forecast(spark, tables_dir):
