@@ -181,7 +181,7 @@ def _kinds(spark: SparkSession, tables_dir: str, kinds: list[str], extra: list[s
 
 
 def run_repo_push_volume_daily(spark, tables_dir):
-    return repo_push_volume_daily(*_kinds(spark, tables_dir, ["push"], []))
+    return repo_push_volume_daily(activity(bronze_snapshot(spark, tables_dir), ["push"], envelope=["user_id", "user_login", "repo_id"]))
 
 
 def run_pr_review_latency_by_state(spark, tables_dir):
@@ -190,7 +190,7 @@ def run_pr_review_latency_by_state(spark, tables_dir):
 
 
 def run_suspect_star_share(spark, tables_dir):
-    return suspect_star_share(activity(bronze_snapshot(spark, tables_dir)))
+    return suspect_star_share(activity(bronze_snapshot(spark, tables_dir), envelope=["user_id", "repo_id"]))
 
 
 def run_reviewer_suggestions(spark, tables_dir):
