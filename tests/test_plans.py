@@ -1,6 +1,7 @@
 """Physical-plan properties the jobs rely on at scale."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,12 @@ def test_refinement_stays_in_the_jvm_and_parses_once(spark):
     assert plan.count("parseJson") == 1
 
 
+def test_the_type_of_a_line_is_read_once(spark):
+    lines = lines_frame(spark, [("2024-12-16/2024-12-16-1.json.gz", event(1, "PushEvent"))])
+    # Once to see that it is text, once for the text, however many filters and columns ask for it.
+    assert len(re.findall(r"_head\S*\.type", _plan(refine(parse_lines(lines), "push")))) == 2
+
+
 def test_activity_is_parsed_for_good_and_holds_what_a_report_names(spark):
     # Two different texts for one id in one hour have to be compared once more.
     file = "2024-12-16/2024-12-16-1.json.gz"
