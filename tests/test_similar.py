@@ -1,10 +1,12 @@
 """Similar repositories, duplicate issues and payload fields against brute force.  All rows are made up."""
 
 import datetime as dt
+import json
 import random
 from collections import defaultdict
 from itertools import combinations
 
+import pandas as pd
 import pytest
 
 from tidewater.operators.bronze import parse_lines
@@ -79,6 +81,13 @@ def test_fields_of_a_payload(text, fields):
     assert payloads.field_types(text) == fields
 
 
+def test_fields_are_packed_while_events_are_compared():
+    text = json.dumps({"commits": [{f"field_{i}": i for i in range(60)}]})
+    packed = payloads._shape.func(pd.Series([text, text.replace(": 1", ": 2")]))
+    assert packed[0] == packed[1] and len(packed[0]) < len("".join(payloads.field_types(text))) / 4
+    assert payloads._fields.func(packed)[0] == payloads.field_types(text)
+
+
 def test_payload_profile_counts_events_once(spark):
     first, second = "2024-12-16/2024-12-16-10.json.gz", "2024-12-16/2024-12-16-11.json.gz"
     lines = [(first, event(1, "PushEvent", payload={"size": 1})), (second, event(1, "PushEvent", payload={"size": "1"})),  # a changed copy

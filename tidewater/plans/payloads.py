@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import zlib
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from tidewater.functions.json_fields import LINE
 from tidewater.functions.time import utc_day
@@ -36,9 +38,20 @@ def field_types(text: str | None) -> list[str]:
     return sorted(found)
 
 
+@lru_cache(maxsize=4096)
+def _packed(fields: tuple[str, ...]) -> bytes:
+    return zlib.compress(json.dumps(fields).encode())
+
+
+@F.pandas_udf(BinaryType())
+def _shape(texts: pd.Series) -> pd.Series:
+    """The fields of each payload, packed: a list of them takes several times the room of the event."""
+    return texts.map(lambda text: _packed(tuple(field_types(text))))
+
+
 @F.pandas_udf(ArrayType(StringType()))
-def _field_types(texts: pd.Series) -> pd.Series:
-    return texts.map(field_types)
+def _fields(shapes: pd.Series) -> pd.Series:
+    return shapes.map(lambda shape: json.loads(zlib.decompress(shape)))
 
 
 def payload_schema_profile(bronze: DataFrame) -> DataFrame:
@@ -49,13 +62,13 @@ def payload_schema_profile(bronze: DataFrame) -> DataFrame:
     """
     payload = F.try_variant_get("_v", F.lit(f"{LINE}.payload"), "variant") if "_v" in bronze.columns else F.col("payload")
     rows = bronze.where(F.col("type").isNotNull()).select(
-        "type", "id", utc_day(F.col("ts_created")).alias("day"), _field_types(F.to_json(payload)).alias("fields"), *copy_order_columns())
-    shapes = (first_copies(rows, ["type", "id"], ["type", "id", "day", "fields"]).groupBy("type", "fields")
+        "type", "id", utc_day(F.col("ts_created")).alias("day"), _shape(F.to_json(payload)).alias("shape"), *copy_order_columns())
+    shapes = (first_copies(rows, ["type", "id"], ["type", "id", "day", "shape"]).groupBy("type", "shape")
               .agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day")))
     shapes = write_and_read(bronze.sparkSession, shapes, "payload-shapes")
     totals = shapes.groupBy("type").agg(F.sum("n").alias("type_events"))
     parts = F.split("field", " ", 2)
-    return (shapes.select("type", F.explode("fields").alias("field"), "n", "first_day", "last_day")
+    return (shapes.select("type", F.explode(_fields("shape")).alias("field"), "n", "first_day", "last_day")
             .groupBy("type", parts[1].alias("path"), parts[0].alias("json_type"))
             .agg(F.sum("n").alias("events"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
             .join(totals, "type").select("type", "path", "json_type", "events", "type_events", "first_day", "last_day"))
