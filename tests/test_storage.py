@@ -1,5 +1,7 @@
 """How tables are stored: empty values, narrow reads, reports replaced in one step.  All events are made up."""
 
+from pathlib import Path
+
 import pytest
 from conftest import event, write_archive
 from pyspark.sql import functions as F
@@ -21,6 +23,14 @@ def load(spark, landing, layout, kind, rows):
     return read_silver(spark, kind, layout.silver(kind))
 
 
+def test_bronze_and_typed_tables_are_stored_small(spark, tmp_path):
+    landing, layout = str(tmp_path / "landing"), Layout(str(tmp_path / "lake"))
+    load(spark, landing, layout, "watch", [(FIRST, event(1, "WatchEvent", payload={"action": "started"}))])
+    for table in (layout.bronze, layout.silver("watch")):
+        files = [f.name for f in Path(table).rglob("part-*.parquet")]
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_empty_action_is_not_null(spark, tmp_path):
     landing, layout = str(tmp_path / "landing"), Layout(str(tmp_path / "lake"))
     actions = ["", None, "started", "1", "__HIVE_DEFAULT_PARTITION__", "a/b=c"]

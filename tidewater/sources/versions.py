@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tidewater.session import COMPRESSED
 from tidewater.sources.files import has_data_files
 
 _VERSION = StructType().add("version", LongType())
@@ -30,7 +31,7 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> None:
     spark = df.sparkSession
     if version is None:
         version = max(int(time.time() * 1000), (latest_version(spark, root) or 0) + 1)
-    df.write.mode("overwrite").parquet(f"{root}/rows/version={version}")
+    df.write.mode("overwrite").options(**COMPRESSED).parquet(f"{root}/rows/version={version}")
     spark.range(version, version + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{root}/finished")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import file_hour, hours_between
 from tidewater.operators.bronze import bronze_view, line_status, parse_lines
 from tidewater.schemas import BRONZE_SCHEMA
-from tidewater.session import pin_utc
+from tidewater.session import COMPRESSED, pin_utc
 from tidewater.sources.archive_lines import stream_landed_lines
 
 
@@ -33,7 +33,7 @@ def ingest_bronze(spark: SparkSession, landing_root: str, bronze_path: str, chec
     pin_utc(spark)
     rows = parse_lines(stream_landed_lines(spark, landing_root, max_files_per_batch))
     rows = rows.select(*BRONZE_SCHEMA.fieldNames())
-    query = (rows.writeStream.format("parquet")
+    query = (rows.writeStream.format("parquet").options(**COMPRESSED)
              .partitionBy("kind")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.sessions import merge_sessions, session_parts, session_view
 from tidewater.plans import community, history, repos
 from tidewater.schemas import ENVELOPE_COLUMNS, KINDS
-from tidewater.session import pin_utc
+from tidewater.session import COMPRESSED, pin_utc
 from tidewater.sources.files import has_data_files
 from tidewater.sources.versions import latest_version, read_version, write_version
 from tidewater.streaming.bronze import run_until_done
@@ -74,7 +74,7 @@ def update_state(spark: SparkSession, table: StateTable, typed_paths: dict[str,
         return reader.parquet(typed_paths[kind])
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.parts(batch).write.mode("overwrite").parquet(f"{path}/batches/batch={number}")
+        table.parts(batch).write.mode("overwrite").options(**COMPRESSED).parquet(f"{path}/batches/batch={number}")
         if (number + 1) % fold_every == 0:
             write_version(table.merge(_stored_parts(spark, table, path)), f"{path}/folded", number)
 
