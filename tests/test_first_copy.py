@@ -35,3 +35,20 @@ def test_activity_equals_union_of_tables(spark):
     bronze = parse_lines(lines_frame(spark, rows))
     got = sorted((r["kind"], r["id"]) for r in activity(bronze).collect())
     assert got == [("pr", 2), ("push", 1), ("watch", 1)]
+
+
+def test_copies_that_agree_in_all_columns_are_not_read_again(spark):
+    # The texts differ within one hour, in a key that the report doesn't name.
+    rows = [(EARLY, event(1, "PushEvent", public=False)), (EARLY, event(1, "PushEvent")), (LATE, event(2, "PushEvent"))]
+    events = activity(parse_lines(lines_frame(spark, rows)), envelope=["user_id"])
+    assert sorted((r["id"], r["user_id"]) for r in events.collect()) == [(1, 1), (2, 1)]
+    assert "Union" not in events._jdf.queryExecution().executedPlan().toString()
+
+
+def test_differing_copies_are_settled_by_hour_then_by_text(spark):
+    texts = [event(1, "PushEvent", actor=(n, "same")) for n in (7, 5, 6)]
+    rows = [(EARLY, texts[0]), (EARLY, texts[1]), (LATE, texts[2]),  # two in the earliest hour
+            (LATE, event(2, "PushEvent", actor=(1, "a"))), (EARLY, event(2, "PushEvent", actor=(9, "b"))),
+            (LATE, event(3, "PushEvent", actor=(4, "c"))), (LATE, event(3, "PushEvent", actor=(4, "c")))]
+    events = activity(parse_lines(lines_frame(spark, rows)), envelope=["user_id"])
+    assert sorted((r["id"], r["user_id"]) for r in events.collect()) == [(1, 5), (2, 9), (3, 4)]
