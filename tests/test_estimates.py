@@ -125,3 +125,9 @@ def test_merge_likelihood_learns_from_what_came_before_the_outcome(spark):
     got = {r["pr_id"]: r["merge_probability"] for r in models.pr_merge_likelihood(pr, rv).collect()}
     assert sorted(got) == list(range(30, 40))
     assert min(p for i, p in got.items() if i % 2 == 0) > 0.8 and max(p for i, p in got.items() if i % 2) < 0.2
+
+
+def test_volume_forecast_reads_hourly_counts_only(spark):
+    lines = [("2024-12-16/2024-12-16-10.json.gz", event(i, "PushEvent")) for i in range(3)]
+    forecast = models.event_volume_forecast(parse_lines(lines_frame(spark, lines)))
+    assert forecast.inputFiles() and all("hourly-volume" in path for path in forecast.inputFiles())

@@ -12,7 +12,7 @@ from tidewater.operators.silver import activity, silver
 from tidewater.plans.activity import attach_scalar
 from tidewater.plans.quality import typed_events
 from tidewater.plans.repos import STATE_ACTIONS
-from tidewater.sources.tables import bronze_snapshot
+from tidewater.sources.tables import bronze_snapshot, write_and_read
 
 
 def pr_features(pr: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -100,9 +100,11 @@ def event_volume_forecast(bronze: DataFrame, days: int = 7, half_life: float = 4
     weeks later, scaled by the ratio of the last week's volume to the profile's
     mean week.
     """
-    ev = typed_events(bronze)
+    ev = typed_events(bronze, owners=[])
     hourly = ev.groupBy("type", F.date_trunc("hour", "ts_created").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"))
+    # Every part below reads the few hourly counts, so the events are counted once.
+    hourly = write_and_read(bronze.sparkSession, hourly, "hourly-volume")
     last = hourly.agg(F.max("hour").alias("_last"))
     h = attach_scalar(hourly, last)
     age = F.floor((F.unix_seconds("_last") - F.unix_seconds("hour")) / (7 * 86400))

@@ -4,6 +4,8 @@ stored bronze table)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,15 @@ def late_arrival_report(bronze: DataFrame) -> DataFrame:
     ).select("source_file", "file_hour", "events", "late_events", "early_events", "max_lag_hours")
 
 
-def typed_events(bronze: DataFrame) -> DataFrame:
+def typed_events(bronze: DataFrame, owners: Iterable[str] = ("actor", "repo")) -> DataFrame:
     """One row per distinct (type, id) of events with a type and a time,
-    any type (the first copy: earliest file hour, then smallest text)."""
+    any type (the first copy: earliest file hour, then smallest text), with
+    the ids of its ``owners``."""
+    ids = {f"{owner}_id": nested_field(bronze, owner, "$.id", "bigint") for owner in owners}
     rows = (bronze.where(F.col("type").isNotNull() & F.col("ts_created").isNotNull())
-            .select("type", "id", "ts_created",
-                    nested_field(bronze, "actor", "$.id", "bigint").alias("actor_id"),
-                    nested_field(bronze, "repo", "$.id", "bigint").alias("repo_id"),
+            .select("type", "id", "ts_created", *[value.alias(name) for name, value in ids.items()],
                     *copy_order_columns()))
-    return first_copies(rows, ["type", "id"], ["type", "id", "ts_created", "actor_id", "repo_id"])
+    return first_copies(rows, ["type", "id"], ["type", "id", "ts_created", *ids])
 
 
 def event_type_daily_counts(bronze: DataFrame) -> DataFrame:
