@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import event, write_archive
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def test_bronze_and_typed_tables_are_stored_small(spark, tmp_path):
         assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
+def test_bronze_keeps_payloads_whole(spark, tmp_path):
+    landing, layout = str(tmp_path / "landing"), Layout(str(tmp_path / "lake"))
+    load(spark, landing, layout, "watch", [(FIRST, event(i, "WatchEvent", payload={"action": "started"})) for i in range(100)])
+    for path in Path(layout.bronze).rglob("part-*.parquet"):
+        payload = pq.read_schema(path).field("payload").type
+        assert {payload.field(i).name for i in range(payload.num_fields)} == {"metadata", "value"}
+
+
 def test_empty_action_is_not_null(spark, tmp_path):
     landing, layout = str(tmp_path / "landing"), Layout(str(tmp_path / "lake"))
     actions = ["", None, "started", "1", "__HIVE_DEFAULT_PARTITION__", "a/b=c"]

@@ -31,6 +31,9 @@ def ingest_bronze(spark: SparkSession, landing_root: str, bronze_path: str, chec
                   max_files_per_batch: int | None = None) -> None:
     """Load every landed file not loaded before, then stop."""
     pin_utc(spark)
+    # Payloads of one kind differ too much for columns of their own: finding and filling these takes longer
+    # than reading whole values, and more room.
+    spark.conf.set("spark.sql.variant.writeShredding.enabled", "false")
     rows = parse_lines(stream_landed_lines(spark, landing_root, max_files_per_batch))
     rows = rows.select(*BRONZE_SCHEMA.fieldNames())
     query = (rows.writeStream.format("parquet").options(**COMPRESSED)
